@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import label_name
 from revlens.operators import evaluate, insights, prepare
+from revlens.plans import sql_fragments as _q
 from revlens.sources import storage, tables
 
 
@@ -129,3 +130,109 @@ def export_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = _best(spark, data_dir)
     out = storage.job_dir(spark, data_dir, "tables", "scored_export")
     return storage.write_table(insights.scored_export(rows, _reviews(spark, data_dir)), out)
+
+
+# Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.
+
+ACCURACY_BY_MODEL_SQL = _q.SCORE_METRICS + "SELECT model, n AS n_rows, (tp0 + tp1) / n AS accuracy FROM c"
+
+WEIGHTED_F1_SQL = _q.SCORE_METRICS + "SELECT model, w0 * f0 + w1 * f1 AS weighted_f1 FROM mf"
+
+WEIGHTED_PRECISION_SQL = _q.SCORE_METRICS + "SELECT model, w0 * p0 + w1 * p1 AS weighted_precision FROM mf"
+
+WEIGHTED_RECALL_SQL = _q.SCORE_METRICS + "SELECT model, w0 * r0 + w1 * r1 AS weighted_recall FROM mf"
+
+AUC_ROC_SQL = "WITH " + _q.SCORES + ", " + _q.AUC + " SELECT model, n_positive, n_negative, auc FROM a"
+
+CONFUSION_MATRIX_SQL = (
+    "WITH " + _q.SCORES + ", mm AS (SELECT DISTINCT model FROM s) "
+    "SELECT mm.model, CAST(k.a AS INTEGER) AS actual, CAST(k.p AS INTEGER) AS predicted, "
+    "count(s.review_id) AS n FROM mm CROSS JOIN (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS k(a, p) "
+    "LEFT JOIN s ON s.model = mm.model AND s.sentiment_label = k.a AND s.prediction = k.p GROUP BY ALL")
+
+CLASSIFICATION_REPORT_SQL = (
+    _q.SCORE_METRICS + "SELECT model, 'Negative' AS row_name, p0 AS precision, r0 AS recall, f0 AS f1, support0 AS support FROM mf "
+    "UNION ALL SELECT model, 'Positive', p1, r1, f1, support1 FROM mf "
+    "UNION ALL SELECT model, 'accuracy', (tp0 + tp1) / n, (tp0 + tp1) / n, (tp0 + tp1) / n, n FROM mf "
+    "UNION ALL SELECT model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM mf "
+    "UNION ALL SELECT model, 'weighted avg', w0 * p0 + w1 * p1, w0 * r0 + w1 * r1, w0 * f0 + w1 * f1, n FROM mf")
+
+MODEL_COMPARISON_SQL = (
+    "WITH " + ", ".join([_q.SCORES, _q.COUNTS, _q.PER_CLASS, _q.AUC]) + " "
+    "SELECT mf.model, (tp0 + tp1) / n AS accuracy, w0 * f0 + w1 * f1 AS weighted_f1, "
+    "w0 * p0 + w1 * p1 AS weighted_precision, w0 * r0 + w1 * r1 AS weighted_recall, a.auc "
+    "FROM mf LEFT JOIN a ON a.model = mf.model")
+
+SELECT_BEST_MODEL_SQL = (
+    "WITH " + ", ".join([_q.SCORES, _q.AUC, _q.BEST]) + " "
+    "SELECT best_model, (SELECT auc FROM a WHERE a.model = b.best_model) AS best_auc FROM b")
+
+MISCLASSIFIED_ROWS_SQL = (
+    "WITH " + _q.SCORES + " SELECT model, review_id, sentiment_label, prediction, "
+    "CASE WHEN sentiment_label = 1 THEN 'Positive' ELSE 'Negative' END AS actual, "
+    "CASE WHEN prediction = 1 THEN 'Positive' ELSE 'Negative' END AS predicted "
+    "FROM s WHERE CAST(sentiment_label AS DOUBLE) <> prediction")
+
+PREDICTION_CONFIDENCE_SQL = (
+    "WITH " + _q.SCORES + " SELECT model, review_id, "
+    "CASE WHEN prediction = 1 THEN 'Positive' ELSE 'Negative' END AS sentiment, "
+    "probability[CAST(prediction AS INTEGER) + 1] AS confidence FROM s")
+
+ACTUAL_VS_PREDICTED_SQL = (
+    _q.SCORE_BEST + "SELECT CAST(k.c AS INTEGER) AS class, k.name AS class_name, "
+    "(SELECT count(*) FROM br WHERE sentiment_label = k.c) AS actual_count, "
+    "(SELECT count(*) FROM br WHERE prediction = k.c) AS predicted_count "
+    "FROM (VALUES (0, 'Negative'), (1, 'Positive')) AS k(c, name)")
+
+MISCLASSIFIED_COUNT_SQL = (
+    _q.SCORE_BEST + "SELECT best_model AS model, (SELECT count(*) FROM br WHERE sentiment_label <> prediction) "
+    "AS n_misclassified FROM b")
+
+PREDICTED_SHARE_SQL = (
+    _q.SCORE_BEST + "SELECT best_model AS model, "
+    "(SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = 1) * 100.0 / count(*) END FROM br) AS pct_positive, "
+    "(SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = 0) * 100.0 / count(*) END FROM br) AS pct_negative "
+    "FROM b")
+
+PRODUCT_SENTIMENT_SQL = (
+    _q.SCORE_BEST + "SELECT rv.asin, count(*) AS \"Review_Count\", "
+    "round_even(avg(br.prediction) * 1000, 0) / 1000 AS \"Avg_Predicted_Sentiment\", "
+    "round_even(avg(rv.overall) * 1000, 0) / 1000 AS \"Avg_Rating\" "
+    "FROM br JOIN rv ON rv.review_id = br.review_id WHERE rv.asin IS NOT NULL GROUP BY rv.asin")
+
+FIRST_PRODUCTS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY asin) AS INTEGER) AS position, * FROM ("
+    + PRODUCT_SENTIMENT_SQL + ") ORDER BY asin LIMIT 10")
+
+_RATED = "FROM br JOIN rv ON rv.review_id = br.review_id WHERE rv.overall IS NOT NULL"
+
+RATING_PREDICTION_CORR_SQL = (
+    _q.SCORE_BEST + "SELECT count(*) AS n_rows, CASE WHEN count(*) >= 2 AND stddev_pop(rv.overall) > 0 "
+    "AND stddev_pop(br.prediction) > 0 THEN covar_pop(rv.overall, br.prediction) / "
+    "(stddev_pop(rv.overall) * stddev_pop(br.prediction)) END AS correlation " + _RATED)
+
+RATING_PREDICTION_CROSSTAB_SQL = (
+    _q.SCORE_BEST + "SELECT rv.overall, count(*) FILTER (WHERE br.prediction = 0) AS predicted_negative, "
+    "count(*) FILTER (WHERE br.prediction = 1) AS predicted_positive " + _RATED + " GROUP BY rv.overall")
+
+MISCLASSIFIED_EXAMPLES_SQL = (
+    _q.SCORE_BEST + "SELECT br.review_id, CASE WHEN br.sentiment_label = 1 THEN 'Positive' ELSE 'Negative' END AS actual, "
+    "CASE WHEN br.prediction = 1 THEN 'Positive' ELSE 'Negative' END AS predicted, rv.overall, "
+    "substr(" + _q.clean_sql("concat_ws(' ', rv.summary, rv.reviewText)") + ", 1, 100) || '...' AS snippet "
+    "FROM br LEFT JOIN rv ON rv.review_id = br.review_id WHERE br.sentiment_label <> br.prediction "
+    "ORDER BY br.review_id LIMIT 3")
+
+BEST_MODEL_INSIGHTS_SQL = (
+    _q.SCORE_BEST + ", j AS (SELECT br.*, rv.overall FROM br LEFT JOIN rv ON rv.review_id = br.review_id) "
+    "SELECT (SELECT best_model FROM b) AS best_model, count(*) AS n_rows, "
+    "count(*) FILTER (WHERE sentiment_label <> prediction) AS misclassified, "
+    "CASE WHEN count(overall) >= 2 AND stddev_pop(overall) > 0 "
+    "AND stddev_pop(CASE WHEN overall IS NOT NULL THEN prediction END) > 0 "
+    "THEN covar_pop(overall, prediction) / (stddev_pop(overall) * "
+    "stddev_pop(CASE WHEN overall IS NOT NULL THEN prediction END)) END AS correlation, "
+    "CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = 1) * 100.0 / count(*) END AS pct_positive, "
+    "CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = 0) * 100.0 / count(*) END AS pct_negative FROM j")
+
+EXPORT_SCORED_ROWS_SQL = (
+    _q.SCORE_BEST + "SELECT br.review_id, rv.asin, rv.overall, br.sentiment_label, br.prediction, "
+    "br.probability[2] AS prob_positive FROM br LEFT JOIN rv ON rv.review_id = br.review_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_text
 from revlens.operators import prepare, quality
+from revlens.plans import sql_fragments as _q
 from revlens.sources import storage, tables
 
 
@@ -82,3 +83,75 @@ def review_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_funnel(tables.reviews(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.
+
+
+_BASE = "WITH " + ", ".join([_q.DISTINCT_REVIEWS, _q.USABLE, _q.LABELLED]) + " "
+
+DATASET_OVERVIEW_SQL = (
+    "SELECT CAST(position AS INTEGER) AS position, column_name, data_type, "
+    "(SELECT count(*) FROM reviews) AS row_count, CAST(10 AS INTEGER) AS column_count FROM (VALUES "
+    "(1, 'review_id', 'bigint'), (2, 'asin', 'string'), (3, 'helpful', 'string'), (4, 'overall', 'int'), "
+    "(5, 'reviewText', 'string'), (6, 'reviewTime', 'string'), (7, 'reviewerID', 'string'), "
+    "(8, 'reviewerName', 'string'), (9, 'summary', 'string'), (10, 'unixReviewTime', 'bigint')) "
+    "AS c(position, column_name, data_type)")
+
+PREVIEW_REVIEWS_SQL = "WITH " + _q.DISTINCT_REVIEWS + " SELECT * FROM r ORDER BY review_id LIMIT 10"
+
+DEDUPE_REVIEWS_SQL = "WITH " + _q.DISTINCT_REVIEWS + " SELECT * FROM r"
+
+DROP_INCOMPLETE_SQL = (
+    "WITH " + _q.DISTINCT_REVIEWS + " SELECT review_id, overall, reviewText, summary FROM r "
+    "WHERE overall IS NOT NULL AND reviewText IS NOT NULL AND reviewText <> '' "
+    "AND summary IS NOT NULL AND summary <> ''")
+
+DROP_NEUTRAL_SQL = _BASE + "SELECT review_id, overall FROM u"
+
+FULL_REVIEW_SQL = _BASE + "SELECT review_id, summary || ' ' || reviewText AS fullReview FROM u"
+
+LABEL_REVIEWS_SQL = _BASE + "SELECT review_id, overall, sentiment_label, sentiment_text FROM l"
+
+PREPARE_LABELLED_REVIEWS_SQL = (
+    _BASE + "SELECT review_id, asin, overall, reviewerID, summary || ' ' || reviewText AS fullReview, "
+    "sentiment_label, sentiment_text, " + _q.epoch_date_sql("unixReviewTime") + " AS review_date FROM l")
+
+REVIEW_DATES_SQL = (
+    "WITH " + _q.DISTINCT_REVIEWS + " SELECT review_id, " + _q.epoch_date_sql("unixReviewTime")
+    + " AS review_date, CAST(date_trunc('month', " + _q.epoch_date_sql("unixReviewTime")
+    + ") AS DATE) AS review_month, CASE WHEN regexp_full_match(reviewTime, '[0-9]{1,2} [0-9]{1,2}, [0-9]{4}') "
+    "THEN CAST(try_strptime(reviewTime, '%m %d, %Y') AS DATE) END AS text_date FROM r")
+
+CLEAN_REVIEW_TEXT_SQL = (
+    _BASE + "SELECT review_id, " + _q.clean_sql("summary || ' ' || reviewText") + " AS cleanedText FROM u")
+
+CLEANABLE_REVIEWS_SQL = _q.DOC_TEXT + "SELECT review_id, sentiment_label, cleanedText FROM d"
+
+REVIEW_QUALITY_CHECKS_SQL = (
+    "WITH " + _q.DISTINCT_REVIEWS + ", x AS (SELECT "
+    "(SELECT count(*) FROM reviews) - (SELECT count(*) FROM r) AS repeated_rows, "
+    "count(*) FILTER (WHERE overall IS NULL) AS null_rating, "
+    "count(*) FILTER (WHERE overall < 1 OR overall > 5) AS rating_out_of_range, "
+    "count(*) FILTER (WHERE reviewText IS NULL OR reviewText = '') AS missing_text, "
+    "count(*) FILTER (WHERE summary IS NULL OR summary = '') AS missing_summary, "
+    "count(*) FILTER (WHERE asin IS NULL) AS null_asin, "
+    "count(*) FILTER (WHERE reviewerID IS NULL) AS null_reviewer, "
+    "count(*) FILTER (WHERE unixReviewTime IS NULL) AS null_epoch, "
+    "count(*) FILTER (WHERE reviewTime IS NOT NULL AND unixReviewTime IS NOT NULL AND "
+    "(NOT regexp_full_match(reviewTime, '[0-9]{1,2} [0-9]{1,2}, [0-9]{4}') "
+    "OR try_strptime(reviewTime, '%m %d, %Y') IS NULL "
+    "OR CAST(try_strptime(reviewTime, '%m %d, %Y') AS DATE) <> " + _q.epoch_date_sql("unixReviewTime") + ")) AS date_mismatch "
+    "FROM r) "
+    "SELECT name AS \"check\", CAST(n AS BIGINT) AS n_rows FROM x UNPIVOT (n FOR name IN "
+    "(repeated_rows, null_rating, rating_out_of_range, missing_text, missing_summary, null_asin, "
+    "null_reviewer, null_epoch, date_mismatch))")
+
+CLEANING_FUNNEL_SQL = (
+    "WITH " + ", ".join([_q.DISTINCT_REVIEWS, _q.USABLE, _q.LABELLED, _q.DOCS]) + " SELECT "
+    "(SELECT count(*) FROM reviews) AS raw_rows, (SELECT count(*) FROM r) AS distinct_reviews, "
+    "(SELECT count(*) FROM r WHERE overall IS NOT NULL AND reviewText IS NOT NULL AND reviewText <> '' "
+    "AND summary IS NOT NULL AND summary <> '') AS after_incomplete, "
+    "(SELECT count(*) FROM u) AS after_neutral, (SELECT count(*) FROM d) AS after_empty_text, "
+    "(SELECT count(*) FROM d WHERE " + _q.TRAIN + ") AS train_rows, "
+    "(SELECT count(*) FROM d WHERE NOT " + _q.TRAIN + ") AS test_rows")

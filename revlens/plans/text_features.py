@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import features, ordering, prepare, split
+from revlens.plans import sql_fragments as _q
 from revlens.sources import tables
 
 
@@ -75,3 +76,36 @@ def top_terms_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) -> D
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.with_split(_docs(spark, data_dir)).select("review_id", "split")
+
+
+# Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.
+
+TOKENIZE_REVIEWS_SQL = _q.DOC_TERMS + "SELECT review_id, words FROM t"
+
+REMOVE_STOPWORDS_SQL = _q.DOC_TERMS + "SELECT review_id, fw AS filteredWords FROM f"
+
+VOCABULARY_SQL = _q.DOC_TERMS + "SELECT term_index, term, term_count, doc_freq FROM v"
+
+VOCABULARY_SIZE_SQL = _q.DOC_TERMS + "SELECT count(*) AS n_features FROM v"
+
+TERM_COUNTS_LONG_SQL = (
+    _q.DOC_TERMS + "SELECT pd.review_id, v.term_index, CAST(pd.c AS BIGINT) AS count "
+    "FROM pd JOIN v ON v.term = pd.term")
+
+IDF_WEIGHTS_SQL = _q.DOC_TERMS + "SELECT term_index, term, idf FROM w"
+
+TFIDF_LONG_SQL = (
+    _q.DOC_TERMS + "SELECT pd.review_id, w.term_index, pd.c * w.idf AS value "
+    "FROM pd JOIN w ON w.term = pd.term")
+
+TOP_TERMS_BY_SENTIMENT_SQL = (
+    _q.DOC_TERMS + ", g AS (SELECT sentiment_label, term, CAST(sum(c) AS BIGINT) AS term_count, "
+    "CAST(count(*) AS BIGINT) AS doc_freq FROM (SELECT sentiment_label, review_id, term, count(*) AS c FROM "
+    "(SELECT sentiment_label, review_id, unnest(fw) AS term FROM f) WHERE term <> '' "
+    "GROUP BY ALL) GROUP BY sentiment_label, term) "
+    "SELECT CASE WHEN sentiment_label = 0 THEN 'Negative' ELSE 'Positive' END AS sentiment_text, "
+    "CAST(rank AS INTEGER) AS rank, term, term_count, doc_freq FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY sentiment_label ORDER BY term_count DESC, term) AS rank FROM g) WHERE rank <= 20")
+
+TRAIN_TEST_SPLIT_SQL = (
+    _q.DOC_TEXT + "SELECT review_id, CASE WHEN " + _q.TRAIN + " THEN 'train' ELSE 'test' END AS split FROM d")

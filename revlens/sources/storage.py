@@ -14,10 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    On a cluster it must be set (spark.checkpoint.dir). A local-mode session
+    without one, where driver and executors share a machine, gets a fresh
+    folder of its own.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = sc.getConf().get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call "
