@@ -18,6 +18,12 @@ WHITESPACE_CLASS = (
     r"\x{202f}\x{205f}\x{3000}"
 )
 
+# The same 29 characters as a plain string, for trimming.
+WHITESPACE_CHARS = "".join(
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x21)]
+    + ["\x85", "\xa0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
+
 # A markup tag: '<', one or more characters other than '>', then '>'.
 TAG_PATTERN = r"<[^>]+>"
 
@@ -70,13 +76,13 @@ def strip_tags(c: Column | str) -> Column:
 
 def letters_and_space_only(c: Column | str) -> Column:
     """Delete every character that is not an ASCII letter or white space."""
-    return F.regexp_replace(_col(c), "[^a-zA-Z" + WHITESPACE_CLASS + "]", "")
+    return F.regexp_replace(_col(c), "[^a-zA-Z" + WHITESPACE_CLASS + "]+", "")
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove white space (the 29-character class) at both ends only."""
-    ws = "[" + WHITESPACE_CLASS + "]+"
-    return F.regexp_replace(_col(c), "^" + ws + "|" + ws + "$", "")
+    """Remove white space (the 29 characters) at both ends only; inner runs
+    stay. A character-set trim, much cheaper than an anchored regex."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:

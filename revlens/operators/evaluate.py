@@ -16,14 +16,21 @@ PREFERRED_MODEL = "logistic_regression"
 AUC_BINS = 1000
 
 
-def distinct_scores(scores: DataFrame) -> DataFrame:
-    """Rows equal in (model, review_id) are copies: keep one."""
-    return scores.dropDuplicates(["model", "review_id"])
+def distinct_scores(scores: DataFrame, columns=None) -> DataFrame:
+    """Rows equal in (model, review_id) are copies: keep one, with `columns`
+    (all when None). `score`, if asked for, is the class-1 raw score."""
+    if columns is not None:
+        cols = [F.element_at("rawPrediction", 2).alias("score") if c == "score" else F.col(c)
+                for c in columns if c not in ("model", "review_id")]
+        scores = scores.select("model", "review_id", *cols)
+    return scores.distinct()
 
 
 def class_score(scores: DataFrame, array_col: str = "rawPrediction",
                 out: str = "score") -> DataFrame:
     """The class-1 element of a two-element score array."""
+    if out in scores.columns:
+        return scores
     return scores.withColumn(out, F.element_at(F.col(array_col), 2))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import ENGLISH_STOP_WORDS, remove_stop_words, tokenize
+from revlens.operators.combine import attach_row
 
 VOCAB_SIZE = 10000
 MIN_DOC_FREQ = 2
@@ -42,10 +43,28 @@ def filtered_words(docs: DataFrame, text: str = "cleanedText") -> DataFrame:
 
 
 def term_counts(docs: DataFrame, id_col: str = "review_id",
-                words: str = "filteredWords") -> DataFrame:
-    """(id, term, count): occurrences of each term in each document."""
-    return (docs.select(id_col, F.explode(words).alias("term"))
-                .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count")))
+                words: str = "filteredWords", keep=()) -> DataFrame:
+    """(id, term, count): occurrences of each term in each document, one row
+    per document and distinct term, computed inside each row.
+
+    The token list is sorted so equal tokens are adjacent; a run starts where
+    a token differs from its predecessor, and its length is the distance to
+    the next run start. Counting per document this way needs no shuffle of
+    the token stream. Each intermediate array is its own column, so the
+    lambdas read it instead of recomputing it per element.
+    """
+    base = [id_col, *keep]
+    df = docs.select(*base, F.array_sort(words).alias("_s"))
+    n = F.size("_s")
+    positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    s = F.col("_s")
+    df = df.select(*base, "_s", F.filter(positions, lambda i: F.when(i == 1, F.lit(True)).otherwise(
+        F.element_at(s, i) != F.element_at(s, i - 1))).alias("_starts"))
+    starts = F.col("_starts")
+    runs = F.transform(starts, lambda st, j: F.struct(
+        F.element_at(s, st).alias("term"),
+        (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - st).cast("long").alias("count")))
+    return df.select(*base, F.inline(runs))
 
 
 def term_stats(per_doc: DataFrame) -> DataFrame:
@@ -68,14 +87,23 @@ def vocabulary(per_doc: DataFrame, vocab_size: int = VOCAB_SIZE,
                       "term", "term_count", "doc_freq")
 
 
-def idf_value(n_docs: int, doc_freq):
+def idf_value(n_docs, doc_freq):
     """ln((N + 1) / (df + 1)); a term in every document weighs 0."""
-    return F.log(F.lit(float(n_docs + 1)) / (doc_freq + F.lit(1.0)))
+    n = F.lit(float(n_docs)) if isinstance(n_docs, int) else n_docs.cast("double")
+    return F.log((n + F.lit(1.0)) / (doc_freq + F.lit(1.0)))
+
+
+def idf_weights(vocab: DataFrame, n_docs) -> DataFrame:
+    """(term_index, term, idf). n_docs is a number or a one-row table with
+    column n_docs (kept lazy)."""
+    if isinstance(n_docs, int):
+        return vocab.select("term_index", "term", idf_value(n_docs, F.col("doc_freq")).alias("idf"))
+    v = attach_row(vocab, n_docs.select("n_docs"))
+    return v.select("term_index", "term", idf_value(F.col("n_docs"), F.col("doc_freq")).alias("idf"))
 
 
-def idf_weights(vocab: DataFrame, n_docs: int) -> DataFrame:
-    return vocab.select("term_index", "term",
-                        idf_value(n_docs, F.col("doc_freq")).alias("idf"))
+def document_count(docs: DataFrame) -> DataFrame:
+    return docs.agg(F.count(F.lit(1)).alias("n_docs"))
 
 
 def term_counts_long(per_doc: DataFrame, vocab: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.numeric import round_half_even
 from revlens.functions.text import clean_text, label_name, snippet
+from revlens.operators.combine import attach_row
 
 
 def _label():
@@ -42,13 +43,8 @@ def misclassified_count(rows: DataFrame, best: DataFrame) -> DataFrame:
 
 
 def _one_row(best: DataFrame, agg: DataFrame, name: str, cols: list[str]) -> DataFrame:
-    """Attach the best model's name to a one-row aggregate.
-
-    Both inputs have exactly one row; they are combined by a key that is the
-    same constant on both sides."""
-    b = best.select(F.col("best_model").alias(name), F.lit(1).alias("_k"))
-    a = agg.withColumn("_k", F.lit(1))
-    return b.join(F.broadcast(a), "_k").select(name, *cols)
+    """Attach the best model's name to a one-row aggregate."""
+    return attach_row(best.select(F.col("best_model").alias(name)), agg).select(name, *cols)
 
 
 def predicted_share(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,12 @@
 
 Column names and thresholds are parameters; the defaults are the review
 export's names and the 1-2 negative / 4-5 positive star split.
+
+Repeated rows of the review table are exact copies of one record, so
+de-duplication is a hash `distinct()` over the columns a job needs, taken
+after row filters (which copies pass or fail together). That avoids the
+sort-based aggregate that `dropDuplicates` plans for string columns, and
+shuffles only the selected columns.
 """
 
 from __future__ import annotations
@@ -16,10 +22,12 @@ NEGATIVE_MAX = 2
 POSITIVE_MIN = 4
 
 
-def dedupe(df: DataFrame, keys=("review_id",)) -> DataFrame:
-    """Keep one row per key. Rows equal in the key are copies, so any of them
-    will do; this is a hash aggregate on the key with map-side combining."""
-    return df.dropDuplicates(list(keys))
+def distinct_records(df: DataFrame, columns=None, key: str = "review_id") -> DataFrame:
+    """One row per record: the key plus `columns` (all when None), with
+    copies collapsed."""
+    if columns is not None:
+        df = df.select(key, *[c for c in columns if c != key])
+    return df.distinct()
 
 
 def is_complete(rating: str = "overall", body: str = "reviewText",
@@ -47,15 +55,14 @@ def drop_neutral(df: DataFrame, rating="overall", negative_max=NEGATIVE_MAX,
     return df.where(is_polar(rating, negative_max, positive_min))
 
 
-def usable_reviews(reviews: DataFrame) -> DataFrame:
-    """Distinct reviews that are complete and not neutral."""
-    return drop_neutral(drop_incomplete(dedupe(reviews)))
+def usable_reviews(reviews: DataFrame, columns=("overall",)) -> DataFrame:
+    """Distinct reviews that are complete and not neutral, with `columns`."""
+    return distinct_records(drop_neutral(drop_incomplete(reviews)), columns)
 
 
-def with_full_review(df: DataFrame, headline="summary", body="reviewText",
-                     out="fullReview") -> DataFrame:
+def full_review(headline="summary", body="reviewText"):
     """Headline, one space, body; nothing else changes."""
-    return df.withColumn(out, F.concat_ws(" ", F.col(headline), F.col(body)))
+    return F.concat_ws(" ", F.col(headline), F.col(body))
 
 
 def sentiment_label(rating: str = "overall", negative_max: int = NEGATIVE_MAX):
@@ -67,36 +74,44 @@ def with_labels(df: DataFrame, rating="overall", negative_max=NEGATIVE_MAX) -> D
               .withColumn("sentiment_text", label_name("sentiment_label")))
 
 
-def with_review_date(df: DataFrame, epoch="unixReviewTime", out="review_date") -> DataFrame:
-    return df.withColumn(out, epoch_to_date(epoch))
-
-
-def labelled_reviews(reviews: DataFrame) -> DataFrame:
+def labelled_reviews(reviews: DataFrame, columns=("overall",)) -> DataFrame:
     """Usable reviews with their binary label and its name."""
-    return with_labels(usable_reviews(reviews))
+    cols = list(dict.fromkeys(["overall", *columns]))
+    return with_labels(usable_reviews(reviews, cols))
 
 
 def prepared_reviews(reviews: DataFrame) -> DataFrame:
     """Usable reviews with combined text, label, label name and UTC date."""
-    df = with_review_date(with_full_review(labelled_reviews(reviews)))
-    return df.select("review_id", "asin", "overall", "reviewerID", "fullReview",
-                     "sentiment_label", "sentiment_text", "review_date")
+    df = usable_reviews(reviews, ["asin", "overall", "reviewerID", "summary",
+                                  "reviewText", "unixReviewTime"])
+    df = with_labels(df)
+    return df.select("review_id", "asin", "overall", "reviewerID",
+                     full_review().alias("fullReview"), "sentiment_label",
+                     "sentiment_text", epoch_to_date("unixReviewTime").alias("review_date"))
+
 
+def non_empty(c) -> F.Column:
+    """A generator of zero or one value: c when it is not the empty string.
 
-def with_clean_text(df: DataFrame, text="fullReview", out="cleanedText") -> DataFrame:
-    return df.withColumn(out, clean_text(text))
+    Exploding it filters rows on an expensive expression while evaluating
+    the expression once; a Filter on the projected column would be pushed
+    below the projection and evaluate it twice.
+    """
+    return F.explode(F.filter(F.array(c), lambda x: x != ""))
 
 
-def documents(reviews: DataFrame) -> DataFrame:
+def documents(reviews: DataFrame, keep=()) -> DataFrame:
     """Usable reviews whose cleaned text is not empty, with their label:
-    the rows that features and models use."""
-    df = with_clean_text(with_full_review(usable_reviews(reviews)))
-    return (df.where(F.col("cleanedText") != "")
-              .select("review_id", sentiment_label().alias("sentiment_label"), "cleanedText"))
+    the rows that features and models use (review_id, sentiment_label,
+    cleanedText and any `keep` columns)."""
+    usable = drop_neutral(drop_incomplete(reviews))
+    rows = usable.select("review_id", sentiment_label().alias("sentiment_label"), *keep,
+                         non_empty(clean_text(full_review())).alias("cleanedText"))
+    return rows.distinct()
 
 
 def review_dates(reviews: DataFrame) -> DataFrame:
     d = epoch_to_date("unixReviewTime")
-    return dedupe(reviews).select(
+    return distinct_records(reviews, ["unixReviewTime", "reviewTime"]).select(
         "review_id", d.alias("review_date"), month_start(d).alias("review_month"),
         parse_review_time("reviewTime").alias("text_date"))

@@ -11,8 +11,13 @@ from revlens.plans import sql_fragments as _q
 from revlens.sources import storage, tables
 
 
-def scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.distinct_scores(tables.model_scores(spark, data_dir))
+_LABELS = ("sentiment_label", "prediction")
+
+
+def scores(spark: SparkSession, data_dir: str, columns=_LABELS) -> DataFrame:
+    """Distinct scored rows with (model, review_id) and `columns`; "score"
+    stands for the class-1 raw score."""
+    return evaluate.distinct_scores(tables.model_scores(spark, data_dir), columns)
 
 
 def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +39,11 @@ def weighted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.auc_roc(evaluate.class_score(scores(spark, data_dir)))
+    return evaluate.auc_roc(scores(spark, data_dir, ("sentiment_label", "score")))
 
 
 def approx_auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.approx_auc_roc(evaluate.class_score(scores(spark, data_dir)))
+    return evaluate.approx_auc_roc(scores(spark, data_dir, ("sentiment_label", "score")))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.model_comparison(scores(spark, data_dir))
+    return evaluate.model_comparison(scores(spark, data_dir, ("sentiment_label", "prediction", "score")))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +70,19 @@ def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.prediction_confidence(scores(spark, data_dir))
+    return evaluate.prediction_confidence(scores(spark, data_dir, ("prediction", "probability")))
 
 
 # Reports on the best model's rows.
 
-def _best(spark: SparkSession, data_dir: str):
-    s = scores(spark, data_dir)
-    best = evaluate.select_best_model(evaluate.auc_roc(evaluate.class_score(s)))
-    return evaluate.best_model_rows(s, best), best
+def _best(spark: SparkSession, data_dir: str, columns=_LABELS):
+    """(rows of the best model with `columns`, one-row best-model table)."""
+    best = evaluate.select_best_model(auc_roc(spark, data_dir))
+    return evaluate.best_model_rows(scores(spark, data_dir, columns), best), best
 
 
-def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.dedupe(tables.reviews(spark, data_dir))
+def _reviews(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return prepare.distinct_records(tables.reviews(spark, data_dir), columns)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def predicted_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = _best(spark, data_dir)
-    return insights.product_sentiment(rows, _reviews(spark, data_dir))
+    return insights.product_sentiment(rows, _reviews(spark, data_dir, "asin", "overall"))
 
 
 def first_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,29 +112,29 @@ def first_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_prediction_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = _best(spark, data_dir)
-    return insights.rating_prediction_corr(rows, _reviews(spark, data_dir))
+    return insights.rating_prediction_corr(rows, _reviews(spark, data_dir, "overall"))
 
 
 def rating_prediction_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = _best(spark, data_dir)
-    return insights.rating_prediction_crosstab(rows, _reviews(spark, data_dir))
+    return insights.rating_prediction_crosstab(rows, _reviews(spark, data_dir, "overall"))
 
 
 def misclassified_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = _best(spark, data_dir)
-    return insights.misclassified_examples(rows, _reviews(spark, data_dir))
+    return insights.misclassified_examples(rows, _reviews(spark, data_dir, "overall", "summary", "reviewText"))
 
 
 def best_model_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, best = _best(spark, data_dir)
-    return insights.insight_summary(rows, _reviews(spark, data_dir), best)
+    return insights.insight_summary(rows, _reviews(spark, data_dir, "overall"), best)
 
 
 def export_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the best model's scored rows with review fields; read them back."""
-    rows, _ = _best(spark, data_dir)
+    rows, _ = _best(spark, data_dir, ("sentiment_label", "prediction", "probability"))
     out = storage.job_dir(spark, data_dir, "tables", "scored_export")
-    return storage.write_table(insights.scored_export(rows, _reviews(spark, data_dir)), out)
+    return storage.write_table(insights.scored_export(rows, _reviews(spark, data_dir, "asin", "overall")), out)
 
 
 # Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.

@@ -10,8 +10,8 @@ from revlens.plans import sql_fragments as _q
 from revlens.sources import tables
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.labelled_reviews(tables.reviews(spark, data_dir))
+def _labelled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return prepare.labelled_reviews(tables.reviews(spark, data_dir), columns)
 
 
 def sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +35,15 @@ def rating_sentiment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.monthly_volume(_labelled(spark, data_dir))
+    return explore.monthly_volume(_labelled(spark, data_dir, "unixReviewTime"))
 
 
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.monthly_sentiment_trend(_labelled(spark, data_dir))
+    return explore.monthly_sentiment_trend(_labelled(spark, data_dir, "unixReviewTime"))
 
 
 def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.product_review_stats(_labelled(spark, data_dir))
+    return explore.product_review_stats(_labelled(spark, data_dir, "asin"))
 
 
 # Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.

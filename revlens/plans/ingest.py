@@ -50,7 +50,7 @@ def csv_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed records into the review table and write the result."""
-    stored = prepare.dedupe(tables.reviews(spark, data_dir))
+    stored = prepare.distinct_records(tables.reviews(spark, data_dir))
     _, classified = parse_landed(spark, data_dir)
     records = landed_csv.loaded_records(classified)
     next_id = (stored.agg(F.max("review_id")).first()[0] or 0) + 1

@@ -25,28 +25,34 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The n distinct records with the smallest review_id, untruncated."""
-    return prepare.dedupe(tables.reviews(spark, data_dir)).orderBy("review_id").limit(n)
+    """The n distinct records with the smallest review_id, untruncated.
+
+    The n ids are found first (a distributed top-n over distinct ids), and
+    only their rows are de-duplicated, instead of the whole table."""
+    reviews = tables.reviews(spark, data_dir)
+    ids = reviews.select("review_id").distinct().orderBy("review_id").limit(n)
+    return (reviews.join(F.broadcast(ids), "review_id", "left_semi").distinct()
+                   .orderBy("review_id"))
 
 
 def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the review table with one row per review_id; read it back."""
     out = storage.job_dir(spark, data_dir, "tables", "reviews_distinct")
-    return storage.write_table(prepare.dedupe(tables.reviews(spark, data_dir)), out)
+    return storage.write_table(prepare.distinct_records(tables.reviews(spark, data_dir)), out)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = prepare.drop_incomplete(prepare.dedupe(tables.reviews(spark, data_dir)))
-    return df.select("review_id", "overall", "reviewText", "summary")
+    df = prepare.drop_incomplete(tables.reviews(spark, data_dir))
+    return prepare.distinct_records(df, ["overall", "reviewText", "summary"])
 
 
 def drop_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.usable_reviews(tables.reviews(spark, data_dir)).select("review_id", "overall")
+    return prepare.usable_reviews(tables.reviews(spark, data_dir), ["overall"])
 
 
 def full_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = prepare.with_full_review(prepare.usable_reviews(tables.reviews(spark, data_dir)))
-    return df.select("review_id", "fullReview")
+    df = prepare.usable_reviews(tables.reviews(spark, data_dir), ["summary", "reviewText"])
+    return df.select("review_id", prepare.full_review().alias("fullReview"))
 
 
 def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +71,9 @@ def review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = prepare.usable_reviews(tables.reviews(spark, data_dir))
-    return df.select("review_id",
-                     clean_text(F.concat_ws(" ", "summary", "reviewText")).alias("cleanedText"))
+    df = prepare.drop_neutral(prepare.drop_incomplete(tables.reviews(spark, data_dir)))
+    cleaned = df.select("review_id", clean_text(prepare.full_review()).alias("cleanedText"))
+    return cleaned.distinct()
 
 
 def cleanable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import evaluate, features, insights, models, prepare, split
+from revlens.operators.combine import attach_row
 from revlens.plans import training
 from revlens.sources import tables
 
@@ -34,26 +35,22 @@ def probe_tone_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row report: documents, vocabulary size and split sizes from the
-    reviews; best model, its metrics and predicted shares from model_scores."""
+    reviews; best model, its metrics and predicted shares from model_scores.
+    One lazy plan of one-row aggregates."""
     docs = split.with_split(prepare.documents(tables.reviews(spark, data_dir)))
-    per_doc = features.term_counts(features.filtered_words(docs))
-    n_features = features.vocabulary(per_doc).count()
-    c = docs.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("tr"),
-                 F.count_if(F.col("split") == "test").alias("te")).first()
-    s = evaluate.distinct_scores(tables.model_scores(spark, data_dir))
-    best = evaluate.select_best_model(evaluate.auc_roc(evaluate.class_score(s)))
-    rows = evaluate.best_model_rows(s, best)
-    m = evaluate.metrics(rows)
+    counts = docs.agg(F.count(F.lit(1)).alias("total_records"),
+                      F.count_if(F.col("split") == "train").alias("training_samples"),
+                      F.count_if(F.col("split") == "test").alias("test_samples"))
+    vocab = features.vocabulary(features.term_counts(features.filtered_words(docs)))
+    n_features = vocab.agg(F.count(F.lit(1)).alias("features_extracted"))
+    s_all = tables.model_scores(spark, data_dir)
+    best = evaluate.select_best_model(evaluate.auc_roc(
+        evaluate.distinct_scores(s_all, ("sentiment_label", "score"))))
+    rows = evaluate.best_model_rows(
+        evaluate.distinct_scores(s_all, ("sentiment_label", "prediction")), best)
+    m = evaluate.metrics(rows).drop("model")
     share = insights.predicted_share(rows)
-    b = best.first().best_model
-    mrow = m.first()
-    srow = share.first()
-    row = (c.n, n_features, c.tr, c.te, b,
-           mrow.accuracy if mrow else None, mrow.weighted_f1 if mrow else None,
-           mrow.weighted_precision if mrow else None, mrow.weighted_recall if mrow else None,
-           srow.pct_positive, srow.pct_negative)
-    return spark.createDataFrame(
-        [row], "total_records BIGINT, features_extracted BIGINT, training_samples BIGINT, "
-               "test_samples BIGINT, best_model STRING, accuracy DOUBLE, weighted_f1 DOUBLE, "
-               "weighted_precision DOUBLE, weighted_recall DOUBLE, pct_positive DOUBLE, "
-               "pct_negative DOUBLE")
+    out = attach_row(attach_row(attach_row(attach_row(counts, n_features), best), m, "left"), share)
+    return out.select("total_records", "features_extracted", "training_samples", "test_samples",
+                      "best_model", "accuracy", "weighted_f1", "weighted_precision",
+                      "weighted_recall", "pct_positive", "pct_negative")

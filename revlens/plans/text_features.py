@@ -46,27 +46,25 @@ def term_counts_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    n_docs = _docs(spark, data_dir).count()
-    return features.idf_weights(vocabulary(spark, data_dir), n_docs)
+    docs = _docs(spark, data_dir)
+    vocab = features.vocabulary(features.term_counts(features.filtered_words(docs)))
+    return features.idf_weights(vocab, features.document_count(docs))
 
 
 def tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _docs(spark, data_dir)
-    n_docs = docs.count()
     per_doc = features.term_counts(features.filtered_words(docs))
     vocab = features.vocabulary(per_doc)
     return features.tfidf_long(features.term_counts_long(per_doc, vocab),
-                               features.idf_weights(vocab, n_docs))
+                               features.idf_weights(vocab, features.document_count(docs)))
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent non-empty terms of each sentiment, ties by term."""
     docs = features.filtered_words(_docs(spark, data_dir))
-    per_doc = (docs.select("review_id", "sentiment_label", F.explode("filteredWords").alias("term"))
-                   .where(F.col("term") != "")
-                   .groupBy("review_id", "sentiment_label", "term").agg(F.count(F.lit(1)).alias("c")))
+    per_doc = features.term_counts(docs, keep=["sentiment_label"]).where(F.col("term") != "")
     stats = per_doc.groupBy("sentiment_label", "term").agg(
-        F.sum("c").alias("term_count"), F.count(F.lit(1)).alias("doc_freq"))
+        F.sum("count").alias("term_count"), F.count(F.lit(1)).alias("doc_freq"))
     top = ordering.top_k_per_group(stats, ["sentiment_label"],
                                    [F.desc("term_count"), F.asc("term")], k, spread_col="term")
     return top.select(F.when(F.col("sentiment_label") == 0, "Negative").otherwise("Positive")

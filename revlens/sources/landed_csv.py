@@ -122,7 +122,7 @@ def scan_landed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _field(i: int) -> Column:
-    v = F.element_at("fields", i + 1)
+    v = F.try_element_at("fields", F.lit(i + 1))
     return F.when(v != "", v)
 
 
