@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PREFERRED_MODEL = "logistic_regression"
+# Score ranges for the exact AUC: each range is one window task, so 200
+# ranges keep a task to about 5 million distinct scores even at a billion.
+EXACT_AUC_BINS = 200
+# Points of the reduced ROC curve of the approximate AUC.
 AUC_BINS = 1000
 
 
@@ -133,14 +137,17 @@ def _score_bins(scores: DataFrame, score_col: str, n_bins: int) -> DataFrame:
     s = (scores.groupBy("model", F.col(score_col).alias("score"))
                .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
     probs = [i / n_bins for i in range(1, n_bins)]
-    edges = s.groupBy("model").agg(
-        F.array_distinct(F.percentile_approx("score", probs, 10 * n_bins)).alias("edges"))
-    return (s.join(F.broadcast(edges), "model")
-             .withColumn("bin", F.size(F.filter("edges", lambda e: e < F.col("score"))))
-             .drop("edges"))
+    if probs:
+        edge_list = F.array_distinct(F.percentile_approx("score", probs, 10 * n_bins))
+    else:
+        edge_list = F.array().cast("array<double>")
+    edges = s.groupBy("model").agg(edge_list.alias("edges"))
+    in_bin = F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")),
+                             lambda e: e < F.col("score")))
+    return s.join(F.broadcast(edges), "model").withColumn("bin", in_bin).drop("edges")
 
 
-def auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int = AUC_BINS) -> DataFrame:
+def auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int = EXACT_AUC_BINS) -> DataFrame:
     """Exact AUC per model: the chance that a random positive row outscores a
     random negative one, ties counting one half; null when a class is absent.
 
