@@ -136,13 +136,17 @@ def hourly_transform(new: DataFrame) -> DataFrame:
 
 # Jobs of the form (spark, data_dir).
 
-def _stream_paths(spark: SparkSession, data_dir: str, name: str):
-    base = storage.job_dir(spark, data_dir, "streams", name)
+def _stream_paths(spark: SparkSession, data_dir: str, name: str, source: str | None = None):
+    """Output and checkpoint folders of one stream job over one source."""
+    import hashlib
+    source = source or tables.table_path(data_dir, "incoming_texts")
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    base = storage.job_dir(spark, data_dir, "streams", f"{name}-{tag}")
     return posixpath.join(base, "output"), posixpath.join(base, "checkpoint")
 
 
 def _run(spark, data_dir, name, transform, max_files_per_trigger=None, source=None):
-    output, checkpoint = _stream_paths(spark, data_dir, name)
+    output, checkpoint = _stream_paths(spark, data_dir, name, source)
     source = source or tables.table_path(data_dir, "incoming_texts")
     stream = incoming_stream(spark, source, max_files_per_trigger)
     run_to_completion(stream, ExactlyOnceWriter(output, transform), checkpoint)
@@ -182,19 +186,20 @@ def stream_hourly_text_volume(spark: SparkSession, data_dir: str, source: str |
         F.count(F.lit(1)).alias("n_messages"), F.count_if("is_late").alias("n_late"))
 
 
-def score_incoming_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_incoming_by_product(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Per product: distinct incoming texts and those called positive."""
-    scored = predict_text_stream(spark, data_dir)
+    scored = predict_text_stream(spark, data_dir, source)
     return (scored.where(F.col("asin").isNotNull()).groupBy("asin").agg(
         F.count(F.lit(1)).alias("n_texts"),
         F.count_if(F.col("sentiment") == "Positive").alias("n_positive")))
 
 
-def stream_sentiment_by_product_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_by_product_hour(spark: SparkSession, data_dir: str,
+                                     source: str | None = None) -> DataFrame:
     """Per product and UTC hour of writing: texts, positives and the positive
     share, late rows counted in their own hour."""
-    predict_text_stream(spark, data_dir)
-    output, _ = _stream_paths(spark, data_dir, "predict")
+    predict_text_stream(spark, data_dir, source)
+    output, _ = _stream_paths(spark, data_dir, "predict", source)
     scored = spark.read.parquet(output)
     agg = (scored.where(F.col("asin").isNotNull())
                  .groupBy("asin", hour_start("event_time").alias("hour_start"))
