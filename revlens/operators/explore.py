@@ -14,7 +14,7 @@ from revlens.functions.numeric import round_half_even
 
 def sentiment_by_rating(labelled: DataFrame) -> DataFrame:
     return (labelled.groupBy("sentiment_text", "overall")
-                    .agg(F.count(F.lit(1)).alias("n")))
+                    .agg(F.count(F.lit(1)).alias("n")).orderBy("overall", "sentiment_text"))
 
 
 def sentiment_counts(labelled: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def sentiment_counts(labelled: DataFrame) -> DataFrame:
 
 
 def rating_histogram(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy("overall").agg(F.count(F.lit(1)).alias("n"))
+    return labelled.groupBy("overall").agg(F.count(F.lit(1)).alias("n")).orderBy("overall")
 
 
 def sentiment_share(labelled: DataFrame) -> DataFrame:
@@ -41,13 +41,13 @@ def sentiment_share(labelled: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("sentiment_text")))
     return counts.select("sentiment_text", "n",
                          round_half_even(F.col("n") * 100.0 / total, 1).alias("pct"),
-                         rank.cast("int").alias("rank"))
+                         rank.cast("int").alias("rank")).orderBy("rank")
 
 
 def rating_sentiment_crosstab(labelled: DataFrame) -> DataFrame:
     y = F.col("sentiment_label")
     return labelled.groupBy("overall").agg(F.count_if(y == 0).alias("Negative"),
-                                           F.count_if(y == 1).alias("Positive"))
+                                           F.count_if(y == 1).alias("Positive")).orderBy("overall")
 
 
 def _with_month(labelled: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def _with_month(labelled: DataFrame) -> DataFrame:
 
 
 def monthly_volume(labelled: DataFrame) -> DataFrame:
-    return _with_month(labelled).groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    return _with_month(labelled).groupBy("month").agg(F.count(F.lit(1)).alias("n")).orderBy("month")
 
 
 def monthly_sentiment_trend(labelled: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def monthly_sentiment_trend(labelled: DataFrame) -> DataFrame:
     agg = _with_month(labelled).groupBy("month").agg(
         F.count_if(y == 0).alias("negative"), F.count_if(y == 1).alias("positive"))
     return agg.withColumn(
-        "pct_positive", F.col("positive") * 100.0 / (F.col("negative") + F.col("positive")))
+        "pct_positive", F.col("positive") * 100.0 / (F.col("negative") + F.col("positive"))).orderBy("month")
 
 
 def product_review_stats(labelled: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def product_sentiment(rows: DataFrame, reviews: DataFrame) -> DataFrame:
 def first_products(product_table: DataFrame, n: int = 10) -> DataFrame:
     """The n smallest product ids, a listing by id with positions 1..n."""
     top = product_table.orderBy("asin").limit(n)
-    return top.select(F.row_number().over(Window.orderBy("asin")).cast("int").alias("position"), "*")
+    return top.select(F.row_number().over(Window.orderBy("asin")).cast("int").alias("position"),
+                      "*").orderBy("position")
 
 
 def _corr(x, y):
@@ -95,7 +96,7 @@ def rating_prediction_crosstab(rows: DataFrame, reviews: DataFrame) -> DataFrame
     j = with_review_fields(rows, reviews, ["overall"]).where(F.col("overall").isNotNull())
     p = _pred()
     return j.groupBy("overall").agg(F.count_if(p == 0).alias("predicted_negative"),
-                                    F.count_if(p == 1).alias("predicted_positive"))
+                                    F.count_if(p == 1).alias("predicted_positive")).orderBy("overall")
 
 
 def misclassified_examples(rows: DataFrame, reviews: DataFrame, n: int = 3,
@@ -107,7 +108,7 @@ def misclassified_examples(rows: DataFrame, reviews: DataFrame, n: int = 3,
     text = clean_text(F.concat_ws(" ", "summary", "reviewText"))
     return j.select("review_id", label_name(_label()).alias("actual"),
                     label_name(_pred()).alias("predicted"), "overall",
-                    snippet(text, width).alias("snippet"))
+                    snippet(text, width).alias("snippet")).orderBy("review_id")
 
 
 def insight_summary(rows: DataFrame, reviews: DataFrame, best: DataFrame) -> DataFrame:
