@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def attach_row(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to every row of df.
 
-    The one-row side is broadcast and matched on a constant key, so this
-    stays one lazy plan (the two sides can share their common stages) and
-    the broadcast size is one row by construction.
+    Each column is an uncorrelated scalar subquery: Spark runs the one-row
+    plan once (merging sibling subqueries) and uses the values as constants,
+    so no join is planned. A table with no rows gives nulls.
     """
-    left = df.withColumn("_one", F.lit(1))
-    right = one_row.withColumn("_one", F.lit(1))
-    return left.join(F.broadcast(right), "_one", how).drop("_one")
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

@@ -190,17 +190,21 @@ def approx_auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int = AU
 
 def select_best_model(auc: DataFrame, preferred: str = PREFERRED_MODEL) -> DataFrame:
     """One row (best_model, best_auc): the highest AUC; the preferred model
-    wins ties and wins whenever any AUC is null."""
-    is_pref = (F.col("model") == preferred).cast("int")
-    agg = auc.agg(
-        F.max_by("model", F.struct(F.col("auc"), is_pref, F.col("model"))).alias("top"),
-        F.count_if(F.col("auc").isNull()).alias("n_null"),
-        F.max(F.when(F.col("model") == preferred, F.col("auc"))).alias("pref_auc"),
-        F.max("auc").alias("max_auc"),
-    )
-    best = F.when((F.col("n_null") > 0) | F.col("top").isNull(), F.lit(preferred)).otherwise(F.col("top"))
-    best_auc = F.when(best == preferred, F.col("pref_auc")).otherwise(F.col("max_auc"))
-    return agg.select(best.alias("best_model"), best_auc.alias("best_auc"))
+    wins ties and wins whenever any AUC is null.
+
+    The per-model rows (one per model) are gathered into one array and the
+    winner is its largest (auc, is_preferred, model) entry."""
+    entry = F.struct(F.col("auc").alias("auc"),
+                     (F.col("model") == preferred).cast("int").alias("pref"),
+                     F.col("model").alias("model"))
+    gathered = auc.agg(F.collect_list(entry).alias("rs"))
+    rs = F.col("rs")
+    top = F.array_max(rs)
+    any_null = F.exists(rs, lambda r: r["auc"].isNull())
+    best = F.when(any_null | top.isNull(), F.lit(preferred)).otherwise(top["model"])
+    pref_auc = F.filter(rs, lambda r: r["model"] == preferred)
+    best_auc = F.when(best == preferred, F.try_element_at(pref_auc, F.lit(1))["auc"]).otherwise(top["auc"])
+    return gathered.select(best.alias("best_model"), best_auc.alias("best_auc"))
 
 
 def best_model_rows(scores: DataFrame, best: DataFrame) -> DataFrame:

@@ -18,11 +18,14 @@ QUALITY_CHECKS = (
 )
 
 
-def with_copies(reviews: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per review_id with the number of stored copies. Copies are
-    identical, so any value of each column represents them."""
-    return reviews.groupBy("review_id").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in columns])
+def _per_record(reviews: DataFrame, flags: dict) -> DataFrame:
+    """One row per review_id with boolean flags and its number of stored
+    copies. Flags are computed row by row before de-duplication (copies
+    share them), so the aggregate groups by the id and a few booleans
+    instead of by long text."""
+    cols = [v.alias(k) for k, v in flags.items()]
+    return (reviews.select("review_id", *cols)
+                   .groupBy("review_id", *flags).agg(F.count(F.lit(1)).alias("_copies")))
 
 
 def _missing(c: str):
@@ -31,24 +34,23 @@ def _missing(c: str):
 
 def review_quality_checks(reviews: DataFrame) -> DataFrame:
     """(check, n_rows) for all nine checks, 0 when none fail."""
-    cols = ["overall", "reviewText", "summary", "asin", "reviewerID",
-            "unixReviewTime", "reviewTime"]
-    d = with_copies(reviews, cols)
     r = F.col("overall")
     text_date = parse_review_time("reviewTime")
     mismatch = (F.col("reviewTime").isNotNull() & F.col("unixReviewTime").isNotNull()
                 & (text_date.isNull() | (text_date != epoch_to_date("unixReviewTime"))))
-    agg = d.agg(
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.count_if(r.isNull()).alias("null_rating"),
-        F.count_if(r.isNotNull() & ((r < 1) | (r > 5))).alias("rating_out_of_range"),
-        F.count_if(_missing("reviewText")).alias("missing_text"),
-        F.count_if(_missing("summary")).alias("missing_summary"),
-        F.count_if(F.col("asin").isNull()).alias("null_asin"),
-        F.count_if(F.col("reviewerID").isNull()).alias("null_reviewer"),
-        F.count_if(F.col("unixReviewTime").isNull()).alias("null_epoch"),
-        F.count_if(mismatch).alias("date_mismatch"),
-    )
+    flags = {
+        "null_rating": r.isNull(),
+        "rating_out_of_range": r.isNotNull() & ((r < 1) | (r > 5)),
+        "missing_text": _missing("reviewText"),
+        "missing_summary": _missing("summary"),
+        "null_asin": F.col("asin").isNull(),
+        "null_reviewer": F.col("reviewerID").isNull(),
+        "null_epoch": F.col("unixReviewTime").isNull(),
+        "date_mismatch": mismatch,
+    }
+    d = _per_record(reviews, flags)
+    agg = d.agg((F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows"),
+                *[F.count_if(F.col(k)).alias(k) for k in flags])
     rows = F.array(*[F.struct(F.lit(c).alias("check"),
                               F.coalesce(F.col(c), F.lit(0)).cast("long").alias("n_rows"))
                      for c in QUALITY_CHECKS])
@@ -56,17 +58,18 @@ def review_quality_checks(reviews: DataFrame) -> DataFrame:
 
 
 def cleaning_funnel(reviews: DataFrame) -> DataFrame:
-    """Row counts from the raw table down to training and test rows."""
-    d = with_copies(reviews, ["overall", "reviewText", "summary"])
-    usable = is_complete() & is_polar()
+    """Row counts from the raw table down to training and test rows. Text is
+    cleaned only for rows that pass the earlier stages."""
+    complete = is_complete()
+    usable = complete & is_polar()
     doc = usable & (clean_text(F.concat_ws(" ", "summary", "reviewText")) != "")
-    agg = d.agg(
+    d = _per_record(reviews, {"c": complete, "u": usable, "d": doc, "t": is_train()})
+    return d.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_reviews"),
-        F.count_if(is_complete()).alias("after_incomplete"),
-        F.count_if(usable).alias("after_neutral"),
-        F.count_if(doc).alias("after_empty_text"),
-        F.count_if(doc & is_train()).alias("train_rows"),
-        F.count_if(doc & ~is_train()).alias("test_rows"),
+        F.count_if("c").alias("after_incomplete"),
+        F.count_if("u").alias("after_neutral"),
+        F.count_if("d").alias("after_empty_text"),
+        F.count_if(F.col("d") & F.col("t")).alias("train_rows"),
+        F.count_if(F.col("d") & ~F.col("t")).alias("test_rows"),
     )
-    return agg

@@ -50,7 +50,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         evaluate.distinct_scores(s_all, ("sentiment_label", "prediction")), best)
     m = evaluate.metrics(rows).drop("model")
     share = insights.predicted_share(rows)
-    out = attach_row(attach_row(attach_row(attach_row(counts, n_features), best), m, "left"), share)
+    out = attach_row(attach_row(attach_row(attach_row(counts, n_features), best), m), share)
     return out.select("total_records", "features_extracted", "training_samples", "test_samples",
                       "best_model", "accuracy", "weighted_f1", "weighted_precision",
                       "weighted_recall", "pct_positive", "pct_negative")
