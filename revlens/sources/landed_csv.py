@@ -1,18 +1,22 @@
 """Parsing landed review CSV files that arrive as a table of physical lines
 (file_name, line_no, line).
 
-Record boundaries depend on quote state, which only a left-to-right scan of
-a file knows, so each file is scanned by one small Python function
-(applyInPandas grouped by file, like Spark's own multi-line CSV reader, which
-also reads a file in one task). Everything after the scan - typing,
-validation, quarantine reasons and counts - is native Spark.
-
 CSV rules: comma separator; a field that starts with a double quote is
 quoted, holds doubled quotes as one quote, may span lines, and ends at the
 next single quote, which must be followed by a comma or the end of the
 record, else the record is malformed; a record ends at a line break outside
 quotes. A trailing carriage return is dropped from each line. Lines equal to
 the header and blank lines between records are skipped.
+
+Where records start depends on quote state, which is known only by reading
+a file from its start. At a line break that state is one of two: at a record
+start, or inside a quoted field. So the work is split into fixed-size chunks
+of lines that are scanned in parallel under both starting states; the true
+start state of each chunk follows from window scans over the small chunk
+table (a chunk either resets the state, keeps it or flips it); and lines are
+then grouped into records by their start line. No task holds more than one
+chunk or one record, however large a single file is. The scanning is small
+Python run on executors; typing, validation and counts are native Spark.
 """
 
 from __future__ import annotations
@@ -21,8 +25,9 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from revlens.sources.tables import REVIEW_COLUMNS
 
@@ -32,93 +37,219 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HEADER = ",".join(REVIEW_COLUMNS)
 INTEGER_TEXT = r"^-?[0-9]+$"
+CHUNK_LINES = 10000
+
+AT_RECORD_START = 0
+IN_QUOTED_FIELD = 1
 
 PARSED_SCHEMA = ("file_name STRING, line_no BIGINT, kind STRING, fields ARRAY<STRING>, "
                  "malformed BOOLEAN, n_lines INT, raw STRING")
 
+_CHUNK_SCHEMA = ("file_name STRING, chunk BIGINT, line_no BIGINT, line STRING, "
+                 "kind0 STRING, start0 BIGINT, kind1 STRING, start1 BIGINT, end0 INT, end1 INT")
 
-def _strip_cr(text: str) -> str:
+
+def _strip_cr(text: str | None) -> str:
+    text = text or ""
     return text[:-1] if text.endswith("\r") else text
 
 
-def scan_records(lines: list[tuple[int, str]], header: str = HEADER):
-    """Split one file's (line_no, text) pairs, in order, into records.
+def line_end_state(text: str, in_quote: bool) -> int:
+    """Quote state at the end of a line, given the state at its start (a
+    line that does not start inside a quoted field starts a record)."""
+    pos, n = 0, len(text)
+    state = "quoted" if in_quote else "field"
+    while pos < n:
+        if state == "quoted":
+            q = text.find('"', pos)
+            if q == -1:
+                return IN_QUOTED_FIELD
+            if q + 1 < n and text[q + 1] == '"':
+                pos = q + 2
+            else:
+                pos, state = q + 1, "after"
+        elif state == "field" and text[pos] == '"':
+            pos, state = pos + 1, "quoted"
+        else:
+            c = text.find(",", pos)
+            if c == -1:
+                return AT_RECORD_START
+            pos, state = c + 1, "field"
+    return IN_QUOTED_FIELD if state == "quoted" else AT_RECORD_START
+
+
+def scan_chunk(lines, start_state: int, header: str = HEADER):
+    """Label consecutive (line_no, text) lines, starting in `start_state`.
 
-    Yields (line_no, kind, fields, malformed, n_lines, raw) where kind is
-    'record', 'header' or 'blank'.
+    Returns ([(kind, record_start_line)], end_state); kind is 'header',
+    'blank', 'record' (a record starts here) or 'cont' (continues a record;
+    its start line is None when that record began before these lines).
     """
-    i, n = 0, len(lines)
-    while i < n:
-        start, text = lines[i]
-        text = _strip_cr(text if text is not None else "")
-        if text == header:
-            yield start, "header", None, False, 1, text
-            i += 1
-            continue
-        if text == "":
-            yield start, "blank", None, False, 1, text
-            i += 1
-            continue
-        fields, cur, raw = [], [], [text]
-        buf, pos, malformed = text, 0, False
-        while True:
-            if pos < len(buf) and buf[pos] == '"':
-                pos += 1
-                while True:
-                    q = buf.find('"', pos)
-                    if q == -1:
-                        cur.append(buf[pos:])
-                        if i + 1 >= n:
-                            malformed = True
-                            pos = len(buf)
-                            break
-                        i += 1
-                        buf = _strip_cr(lines[i][1] or "")
-                        raw.append(buf)
-                        cur.append("\n")
-                        pos = 0
-                        continue
-                    if q + 1 < len(buf) and buf[q + 1] == '"':
-                        cur.append(buf[pos:q])
-                        cur.append('"')
-                        pos = q + 2
-                        continue
-                    cur.append(buf[pos:q])
-                    pos = q + 1
+    state, current, out = start_state, None, []
+    for line_no, text in lines:
+        text = _strip_cr(text)
+        if state == AT_RECORD_START:
+            if text == header:
+                out.append(("header", None))
+                continue
+            if text == "":
+                out.append(("blank", None))
+                continue
+            current = line_no
+            out.append(("record", line_no))
+            state = line_end_state(text, False)
+        else:
+            out.append(("cont", current))
+            state = line_end_state(text, True)
+    return out, state
+
+
+def split_record(text: str):
+    """Fields of one record's text (its lines joined by line breaks) and
+    whether it is malformed."""
+    fields, pos, n, malformed = [], 0, len(text), False
+    while True:
+        cur = []
+        if pos < n and text[pos] == '"':
+            pos += 1
+            while True:
+                q = text.find('"', pos)
+                if q == -1:
+                    cur.append(text[pos:])
+                    pos, malformed = n, True
                     break
-                if pos < len(buf) and buf[pos] != ",":
-                    malformed = True
-                    c = buf.find(",", pos)
-                    c = len(buf) if c == -1 else c
-                    cur.append(buf[pos:c])
-                    pos = c
-            else:
-                c = buf.find(",", pos)
-                c = len(buf) if c == -1 else c
-                cur.append(buf[pos:c])
+                if q + 1 < n and text[q + 1] == '"':
+                    cur.append(text[pos:q])
+                    cur.append('"')
+                    pos = q + 2
+                    continue
+                cur.append(text[pos:q])
+                pos = q + 1
+                break
+            if pos < n and text[pos] != ",":
+                malformed = True
+                c = text.find(",", pos)
+                c = n if c == -1 else c
+                cur.append(text[pos:c])
                 pos = c
-            fields.append("".join(cur))
-            cur = []
-            if pos < len(buf) and buf[pos] == ",":
-                pos += 1
-                continue
-            break
-        yield start, "record", fields, malformed, len(raw), "\n".join(raw)
-        i += 1
+        else:
+            c = text.find(",", pos)
+            c = n if c == -1 else c
+            cur.append(text[pos:c])
+            pos = c
+        fields.append("".join(cur))
+        if pos < n and text[pos] == ",":
+            pos += 1
+            continue
+        return fields, malformed
+
+
+def scan_records(lines, header: str = HEADER):
+    """Sequential reading of one whole file's (line_no, text) lines: yields
+    (line_no, kind, fields, malformed, n_lines, raw). The distributed
+    scan_landed_lines gives the same rows."""
+    labels, _ = scan_chunk(lines, AT_RECORD_START, header)
+    records: dict[int, list[str]] = {}
+    order = []
+    for (line_no, text), (kind, start) in zip(lines, labels):
+        if kind in ("header", "blank"):
+            order.append((line_no, kind, _strip_cr(text)))
+        else:
+            if start not in records:
+                records[start] = []
+                order.append((start, "record", None))
+            records[start].append(_strip_cr(text))
+    for line_no, kind, raw in order:
+        if kind == "record":
+            raw = "\n".join(records[line_no])
+            fields, bad = split_record(raw)
+            yield line_no, kind, fields, bad, len(records[line_no]), raw
+        else:
+            yield line_no, kind, None, False, 1, raw
 
 
-def _scan_file(pdf: pd.DataFrame) -> pd.DataFrame:
+def _scan_chunk_both_ways(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("line_no")
-    name = pdf["file_name"].iloc[0]
-    rows = list(scan_records(list(zip(pdf["line_no"].tolist(), pdf["line"].tolist()))))
-    out = pd.DataFrame(rows, columns=["line_no", "kind", "fields", "malformed", "n_lines", "raw"])
-    out.insert(0, "file_name", name)
-    return out
+    lines = list(zip(pdf["line_no"].tolist(), pdf["line"].tolist()))
+    lab0, end0 = scan_chunk(lines, AT_RECORD_START)
+    lab1, end1 = scan_chunk(lines, IN_QUOTED_FIELD)
+    return pd.DataFrame({
+        "file_name": pdf["file_name"].iloc[0],
+        "chunk": pdf["chunk"].iloc[0],
+        "line_no": pdf["line_no"].to_numpy(),
+        "line": [_strip_cr(t) for _, t in lines],
+        "kind0": [k for k, _ in lab0],
+        "start0": pd.array([s for _, s in lab0], dtype="Int64"),
+        "kind1": [k for k, _ in lab1],
+        "start1": pd.array([s for _, s in lab1], dtype="Int64"),
+        "end0": end0,
+        "end1": end1,
+    })
+
+
+def _chunk_starts(labelled: DataFrame) -> DataFrame:
+    """(file_name, chunk, start_state, carried_start): the true quote state
+    at each chunk's first line, and the start line of a record that runs
+    into the chunk from earlier ones."""
+    chunks = labelled.groupBy("file_name", "chunk").agg(
+        F.max("end0").alias("end0"), F.max("end1").alias("end1"),
+        F.max("start0").alias("last0"), F.max("start1").alias("last1"))
+    w_in = Window.partitionBy("file_name").orderBy("chunk")
+    w_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    resets = F.col("end0") == F.col("end1")
+    flips = (F.col("end0") == IN_QUOTED_FIELD) & (F.col("end1") == AT_RECORD_START)
+    c = chunks.withColumn("flips_through", F.sum(flips.cast("int")).over(
+        w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    c = c.select(
+        "*",
+        F.last(F.when(resets, F.col("end0")), ignorenulls=True).over(w_before).alias("reset_to"),
+        F.last(F.when(resets, F.col("flips_through")), ignorenulls=True).over(w_before).alias("flips_at_reset"),
+        F.coalesce(F.sum(flips.cast("int")).over(w_before), F.lit(0)).alias("flips_before"))
+    c = c.withColumn("start_state", F.pmod(
+        F.coalesce("reset_to", F.lit(AT_RECORD_START)) + F.col("flips_before")
+        - F.coalesce("flips_at_reset", F.lit(0)), F.lit(2)))
+    last_start = F.when(F.col("start_state") == AT_RECORD_START, F.col("last0")).otherwise(F.col("last1"))
+    c = c.withColumn("carried_start", F.last(last_start, ignorenulls=True).over(w_before))
+    return c.select("file_name", "chunk", "start_state", "carried_start")
+
+
+_SPLIT_TYPE = StructType([StructField("fields", ArrayType(StringType())),
+                          StructField("malformed", BooleanType())])
+
+
+@F.pandas_udf(_SPLIT_TYPE)
+def _split_records(texts: pd.Series) -> pd.DataFrame:
+    parsed = [split_record(t) for t in texts]
+    return pd.DataFrame({"fields": [f for f, _ in parsed], "malformed": [m for _, m in parsed]})
 
 
-def scan_landed_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, header line or blank line of each file."""
-    return lines.groupBy("file_name").applyInPandas(_scan_file, PARSED_SCHEMA)
+def scan_landed_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """One row per record, header line or blank line of each file:
+    file_name, line_no (a record's first line), kind, fields, malformed,
+    n_lines and raw text."""
+    chunked = lines.withColumn("chunk", F.floor((F.col("line_no") - 1) / chunk_lines).cast("long"))
+    labelled = chunked.groupBy("file_name", "chunk").applyInPandas(_scan_chunk_both_ways, _CHUNK_SCHEMA)
+    starts = _chunk_starts(labelled)
+    s0 = F.col("start_state") == AT_RECORD_START
+    resolved = labelled.join(starts, ["file_name", "chunk"]).select(
+        "file_name", "line_no", "line",
+        F.when(s0, F.col("kind0")).otherwise(F.col("kind1")).alias("kind"),
+        F.coalesce(F.when(s0, F.col("start0")).otherwise(F.col("start1")),
+                   F.col("carried_start")).alias("record_start"))
+    skipped = resolved.where(F.col("kind").isin("header", "blank")).select(
+        "file_name", "line_no", "kind", F.lit(None).cast("array<string>").alias("fields"),
+        F.lit(False).alias("malformed"), F.lit(1).alias("n_lines"), F.col("line").alias("raw"))
+    parts = (resolved.where(F.col("kind").isin("record", "cont"))
+             .groupBy("file_name", F.col("record_start").alias("line_no"))
+             .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts")))
+    records = parts.select(
+        "file_name", "line_no", F.lit("record").alias("kind"),
+        F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("raw"),
+        F.size("parts").alias("n_lines"))
+    records = records.withColumn("p", _split_records("raw")).select(
+        "file_name", "line_no", "kind", F.col("p.fields").alias("fields"),
+        F.col("p.malformed").alias("malformed"), "n_lines", "raw")
+    return records.unionByName(skipped)
 
 
 def _field(i: int) -> Column:

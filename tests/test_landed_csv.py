@@ -112,3 +112,36 @@ def test_upsert_rules_and_rerun(spark):
                    5: ("B5", "now dated"), 100: ("B9", "new one"), 101: ("B8", "new two")}
     again = merge.upsert_reviews(merged, records, next_id=1000)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_chunked_scan_equals_sequential_reading(spark):
+    """Small chunks cut records and quoted line breaks at every position."""
+    lines = [
+        H, 'B1,"[0, 1]",5,"a',  '', 'b', 'c","d",A1,N,S,1', 'B2,x,4,t,d,A2,N,S,2', '',
+        'B3,"[0, 1]",5,"long', 'x', 'y', 'z', 'w","d",A3,N,S,3', H, 'B4,"x""y",4,t,d,A4,N,S,4\r',
+        'B5,"oops"z,4,t,d,A5,N,S,5', 'B6,"open', 'more', 'B7,x,4,t,d,A7,N,S,7',
+    ]
+    files = {"f1.csv": lines, "f2.csv": lines[:6]}
+    want = sorted((name, *[tuple(v) if isinstance(v, list) else v for v in rec])
+                  for name, ls in files.items()
+                  for rec in landed_csv.scan_records(list(enumerate(ls, start=1))))
+    for chunk in (1, 2, 3, 5, 100):
+        got = landed_csv.scan_landed_lines(_lines(spark, files), chunk_lines=chunk).collect()
+        got = sorted((r.file_name, r.line_no, r.kind, tuple(r.fields) if r.fields is not None else None,
+                      r.malformed, r.n_lines, r.raw) for r in got)
+        assert got == want, chunk
+
+
+def test_chunked_scan_on_landed_files(spark, data_root):
+    import os
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "review_lines.parquet"))
+    rows = lines.collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    want = sorted((f, *[tuple(v) if isinstance(v, list) else v for v in rec])
+                  for f, ls in by_file.items() for rec in landed_csv.scan_records(sorted(ls)))
+    got = landed_csv.scan_landed_lines(lines, chunk_lines=37).collect()
+    got = sorted((r.file_name, r.line_no, r.kind, tuple(r.fields) if r.fields is not None else None,
+                  r.malformed, r.n_lines, r.raw) for r in got)
+    assert got == want
