@@ -39,10 +39,10 @@ def actual_vs_predicted(rows: DataFrame) -> DataFrame:
 
 def misclassified_count(rows: DataFrame, best: DataFrame) -> DataFrame:
     n = rows.agg(F.count_if(_label() != _pred()).alias("n_misclassified"))
-    return _one_row(best, n, "model", ["n_misclassified"])
+    return with_model_name(best, n, "model", ["n_misclassified"])
 
 
-def _one_row(best: DataFrame, agg: DataFrame, name: str, cols: list[str]) -> DataFrame:
+def with_model_name(best: DataFrame, agg: DataFrame, name: str, cols: list[str]) -> DataFrame:
     """Attach the best model's name to a one-row aggregate."""
     return attach_row(best.select(F.col("best_model").alias(name)), agg).select(name, *cols)
 
@@ -126,7 +126,7 @@ def insight_summary(rows: DataFrame, reviews: DataFrame, best: DataFrame) -> Dat
     agg = agg.select("n_rows", "misclassified", "correlation",
                      F.when(F.col("n_rows") > 0, F.col("_n1") * 100.0 / n).alias("pct_positive"),
                      F.when(F.col("n_rows") > 0, F.col("_n0") * 100.0 / n).alias("pct_negative"))
-    return _one_row(best, agg, "best_model",
+    return with_model_name(best, agg, "best_model",
                     ["n_rows", "misclassified", "correlation", "pct_positive", "pct_negative"])
 
 

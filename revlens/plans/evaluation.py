@@ -98,7 +98,7 @@ def misclassified_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_share(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, best = _best(spark, data_dir)
     share = insights.predicted_share(rows)
-    return insights._one_row(best, share, "model", ["pct_positive", "pct_negative"])
+    return insights.with_model_name(best, share, "model", ["pct_positive", "pct_negative"])
 
 
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from revlens.functions.dates import hour_start
 from revlens.functions.text import clean_text, remove_stop_words, tokenize
 from revlens.operators import models
+from revlens.plans import sql_fragments as _q
 from revlens.sources import storage, tables
 
 MESSAGE_COLUMNS = ("text_id", "sent_at", "received_at", "channel", "asin", "text")
@@ -220,3 +221,13 @@ STREAM_HOURLY_TEXT_VOLUME_SQL = (
     "lower(trim(channel)) AS channel, count(*) AS n_messages, "
     "count(*) FILTER (WHERE sent_at IS NOT NULL AND epoch_us(received_at) - epoch_us(sent_at) > 3600000000) AS n_late "
     "FROM fd GROUP BY ALL")
+
+STREAM_FEATURIZE_TEXTS_SQL = (
+    _q.DOC_TERMS + ", fd AS (SELECT * FROM incoming_texts QUALIFY row_number() OVER "
+    "(PARTITION BY text_id ORDER BY received_at) = 1), "
+    "ft AS (SELECT text_id, " + _q.clean_sql("text") + " AS cleanedText FROM fd), "
+    "tk AS (SELECT text_id, cleanedText, list_filter(string_split_regex(lower(cleanedText), '[\\t-\\r ]'), "
+    "lambda w: NOT list_contains(" + _q.STOP_WORDS_LIST + ", lower(w))) AS toks FROM ft), "
+    "vl AS (SELECT list(term) AS terms FROM v) "
+    "SELECT text_id, cleanedText, CAST(len(toks) AS INTEGER) AS n_tokens, "
+    "CAST(len(list_filter(toks, lambda t: list_contains(vl.terms, t))) AS INTEGER) AS n_known FROM tk, vl")
