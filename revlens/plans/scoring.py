@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import evaluate, features, insights, models, prepare, split
 from revlens.operators.combine import attach_row
+from revlens.plans import sql_fragments as _q
 from revlens.plans import training
 from revlens.sources import tables
 
@@ -54,3 +55,16 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("total_records", "features_extracted", "training_samples", "test_samples",
                       "best_model", "accuracy", "weighted_f1", "weighted_precision",
                       "weighted_recall", "pct_positive", "pct_negative")
+
+
+# Reference SQL (DuckDB) for tests: what the report returns, over the raw tables.
+
+RUN_SUMMARY_SQL = (
+    "WITH " + ", ".join([_q.DISTINCT_REVIEWS, _q.USABLE, _q.LABELLED, _q.DOCS, _q.TOKENS, _q.FILTERED,
+                         _q.PER_DOC, _q.VOCAB, _q.SCORES, _q.COUNTS, _q.PER_CLASS, _q.AUC, _q.BEST]) + " "
+    "SELECT (SELECT count(*) FROM d) AS total_records, (SELECT count(*) FROM v) AS features_extracted, "
+    "(SELECT count(*) FROM d WHERE " + _q.TRAIN + ") AS training_samples, "
+    "(SELECT count(*) FROM d WHERE NOT " + _q.TRAIN + ") AS test_samples, b.best_model, "
+    "(tp0 + tp1) / n AS accuracy, w0 * f0 + w1 * f1 AS weighted_f1, w0 * p0 + w1 * p1 AS weighted_precision, "
+    "w0 * r0 + w1 * r1 AS weighted_recall, CASE WHEN n > 0 THEN pred1 * 100.0 / n END AS pct_positive, "
+    "CASE WHEN n > 0 THEN pred0 * 100.0 / n END AS pct_negative FROM b LEFT JOIN mf ON mf.model = b.best_model")

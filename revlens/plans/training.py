@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import evaluate, features, insights, models, prepare, split
+from revlens.plans import sql_fragments as _q
 from revlens.sources import storage, tables
 
 SUMMARY_COLUMNS = (
@@ -151,3 +152,12 @@ def feature_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                  vocab.select("term_index", "idf"))
     return features.feature_row_summary(docs.select("review_id", "split"), values).select(
         "review_id", "split", "nnz", "total")
+
+
+# Reference SQL (DuckDB) for tests: the feature summary over the raw tables.
+
+FEATURE_ROWS_SUMMARY_SQL = (
+    _q.DOC_TERMS + ", ds AS (SELECT review_id, CASE WHEN " + _q.TRAIN + " THEN 'train' ELSE 'test' END AS split FROM d) "
+    "SELECT ds.review_id, ds.split, CAST(count(w.term) AS INTEGER) AS nnz, coalesce(sum(pd.c * w.idf), 0.0) AS total "
+    "FROM ds LEFT JOIN pd ON pd.review_id = ds.review_id LEFT JOIN w ON w.term = pd.term "
+    "GROUP BY ds.review_id, ds.split")
