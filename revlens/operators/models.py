@@ -31,6 +31,19 @@ def random_forest(num_trees: int = 50, seed: int = 42, label: str = "sentiment_l
                                   bootstrap=True, featureSubsetStrategy="sqrt")
 
 
+def fit_together(estimators, rows: DataFrame) -> list:
+    """Fit independent estimators on the same rows concurrently.
+
+    Each fit submits its own Spark jobs from its own thread (as MLlib's
+    CrossValidator does with `parallelism`), so the many small jobs of the
+    logistic-regression iterations overlap with the forest's work.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        futures = [pool.submit(e.fit, rows) for e in estimators]
+        return [f.result() for f in futures]
+
+
 def scored_rows(model, rows: DataFrame, name: str, keep=("review_id", "sentiment_label")) -> DataFrame:
     """Score rows with a fitted classifier, in the scored-table layout:
     model, review_id, sentiment_label, rawPrediction, probability, prediction

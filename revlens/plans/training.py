@@ -68,8 +68,8 @@ def train(spark: SparkSession, data_dir: str, fit_on: str = "all") -> dict[str,
         train_rows = feats.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
         test_rows = feats.where(F.col("split") == "test")
         try:
-            lr = models.logistic_regression().fit(train_rows)
-            rf = models.random_forest().fit(train_rows)
+            lr, rf = models.fit_together(
+                [models.logistic_regression(), models.random_forest()], train_rows)
         finally:
             train_rows.unpersist()
         lr.write().overwrite().save(posixpath.join(p["classifiers"], models.LOGISTIC))

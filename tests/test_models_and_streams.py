@@ -125,3 +125,29 @@ def test_streams_equal_batch_across_batches_and_restart(spark, small_dir, traine
     want_s = {r.text_id: (r.sentiment, round(r.confidence, 9)) for r in batch.collect()}
     got_s = {r.text_id: (r.sentiment, round(r.confidence, 9)) for r in scored.collect()}
     assert got_s == want_s
+
+
+def test_scoring_cleans_text_unless_told_not_to(spark, small_dir, trained):
+    fmodel, best = training.load_models(spark, small_dir)
+    # Made-up messages for the test.
+    texts = spark.createDataFrame([(1, "AMAZING!!! <b>Loved</b> it"), (2, "10/10 !!!"), (3, None)],
+                                  "text_id long, text string")
+    cleaned = {r.text_id: r for r in models.score_text(texts, fmodel, best).collect()}
+    raw = {r.text_id: r for r in models.score_text(texts, fmodel, best, clean=False).collect()}
+    assert cleaned[1].cleanedText == "amazing loved it" and raw[1].cleanedText == "AMAZING!!! <b>Loved</b> it"
+    assert cleaned[2].cleanedText == "" and cleaned[3].cleanedText == ""
+    assert cleaned[2].confidence == cleaned[3].confidence
+    assert all(0.5 <= r.confidence <= 1 for r in list(cleaned.values()) + list(raw.values()))
+
+
+def test_features_can_be_fitted_on_training_rows_only(spark, small_dir, trained):
+    p = training.train(spark, small_dir, fit_on="train")
+    vocab = {r.term for r in spark.read.parquet(p["vocabulary"]).collect()}
+    feats = spark.read.parquet(p["features"])
+    from revlens.operators import prepare, split
+    from revlens.sources import tables
+    docs = split.with_split(prepare.documents(tables.reviews(spark, small_dir)))
+    train_terms = {r.t for r in features.filtered_words(docs.where("split = 'train'"))
+                   .select(F.explode("filteredWords").alias("t")).collect()}
+    assert vocab <= train_terms
+    assert feats.count() == docs.count()
