@@ -102,9 +102,15 @@ def rating_prediction_crosstab(rows: DataFrame, reviews: DataFrame) -> DataFrame
 def misclassified_examples(rows: DataFrame, reviews: DataFrame, n: int = 3,
                            width: int = 100) -> DataFrame:
     """The n errors with the smallest review_id, with names, rating and a
-    snippet of the cleaned text. The n rows are chosen before the join."""
+    snippet of the cleaned text.
+
+    `reviews` may hold copies: the n rows are chosen first, and only their
+    reviews are read and de-duplicated (a broadcast semi-join of n ids)."""
     errs = rows.where(_label() != _pred()).orderBy("review_id").limit(n)
-    j = with_review_fields(errs, reviews, ["overall", "summary", "reviewText"], "left")
+    cols = ["overall", "summary", "reviewText"]
+    mine = (reviews.join(F.broadcast(errs.select("review_id")), "review_id", "left_semi")
+                   .select("review_id", *cols).distinct())
+    j = with_review_fields(errs, mine, cols, "left")
     text = clean_text(F.concat_ws(" ", "summary", "reviewText"))
     return j.select("review_id", label_name(_label()).alias("actual"),
                     label_name(_pred()).alias("predicted"), "overall",

@@ -122,7 +122,7 @@ def rating_prediction_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misclassified_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = _best(spark, data_dir)
-    return insights.misclassified_examples(rows, _reviews(spark, data_dir, "overall", "summary", "reviewText"))
+    return insights.misclassified_examples(rows, tables.reviews(spark, data_dir))
 
 
 def best_model_insights(spark: SparkSession, data_dir: str) -> DataFrame:
