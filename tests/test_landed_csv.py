@@ -2,7 +2,7 @@
 
 from revlens.operators import merge
 from revlens.plans import ingest
-from revlens.sources import landed_csv
+from revlens.sources import landed_csv, tables
 
 H = landed_csv.HEADER
 
@@ -145,3 +145,22 @@ def test_chunked_scan_on_landed_files(spark, data_root):
     got = sorted((r.file_name, r.line_no, r.kind, tuple(r.fields) if r.fields is not None else None,
                   r.malformed, r.n_lines, r.raw) for r in got)
     assert got == want
+
+
+def test_scanner_agrees_with_sparks_csv_reader(spark, scratch):
+    """Well-formed records (made up for the test) read both ways."""
+    lines = [H,
+             'B1,"[0, 1]",5,"say ""hi, there"", ok","01 2, 2014",A1,"Name, Jr",Top,1388620800',
+             'B2,"[0, 0]",4,"first line',
+             'second line","01 3, 2014",A2,N,"Ok, fine",1388707200',
+             'B3,,1,"<p>tags</p>",,A3,,Meh,',
+             'B4,"[2, 3]",2,plain text,"02 7, 2013",A4,"Q ""Q"" q",Bad,1360195200']
+    path = scratch + "/f.csv"
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    schema = ", ".join(f"{c} {'INT' if c == 'overall' else 'BIGINT' if c == 'unixReviewTime' else 'STRING'}"
+                       for c in landed_csv.REVIEW_COLUMNS)
+    theirs = sorted(tuple(r) for r in tables.csv_scan(spark, path, schema=schema).collect())
+    scanned = landed_csv.scan_landed_lines(_lines(spark, {"f.csv": lines}), chunk_lines=2)
+    ours = landed_csv.loaded_records(landed_csv.classify_records(scanned)).drop("file_name", "line_no")
+    assert sorted(tuple(r) for r in ours.collect()) == theirs
