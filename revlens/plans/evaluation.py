@@ -137,7 +137,7 @@ def export_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_table(insights.scored_export(rows, _reviews(spark, data_dir, "asin", "overall")), out)
 
 
-# Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.
+# Expected-result SQL (DuckDB) for tests: what each job returns, over the raw tables.
 
 ACCURACY_BY_MODEL_SQL = _q.SCORE_METRICS + "SELECT model, n AS n_rows, (tp0 + tp1) / n AS accuracy FROM c"
 

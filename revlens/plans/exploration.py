@@ -46,7 +46,7 @@ def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.product_review_stats(_labelled(spark, data_dir, "asin"))
 
 
-# Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.
+# Expected-result SQL (DuckDB) for tests: what each job returns, over the raw tables.
 
 
 _BASE = "WITH " + ", ".join([_q.DISTINCT_REVIEWS, _q.USABLE, _q.LABELLED]) + " "

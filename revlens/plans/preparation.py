@@ -91,7 +91,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_funnel(tables.reviews(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.
+# Expected-result SQL (DuckDB) for tests: what each job returns, over the raw tables.
 
 
 _BASE = "WITH " + ", ".join([_q.DISTINCT_REVIEWS, _q.USABLE, _q.LABELLED]) + " "

@@ -57,7 +57,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       "weighted_recall", "pct_positive", "pct_negative")
 
 
-# Reference SQL (DuckDB) for tests: what the report returns, over the raw tables.
+# Expected-result SQL (DuckDB) for tests: what the report returns, over the raw tables.
 
 RUN_SUMMARY_SQL = (
     "WITH " + ", ".join([_q.DISTINCT_REVIEWS, _q.USABLE, _q.LABELLED, _q.DOCS, _q.TOKENS, _q.FILTERED,

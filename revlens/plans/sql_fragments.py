@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that tests compare
+"""Shared pieces of the expected-result SQL (DuckDB dialect) that tests compare
 the jobs with. Each fragment is a named CTE over the raw tables; the
-reference queries are the *_SQL constants of the job modules."""
+expected-result queries are the *_SQL constants of the job modules."""
 
 from __future__ import annotations
 

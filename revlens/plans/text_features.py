@@ -76,7 +76,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.with_split(_docs(spark, data_dir)).select("review_id", "split")
 
 
-# Reference SQL (DuckDB) for tests: what each job returns, over the raw tables.
+# Expected-result SQL (DuckDB) for tests: what each job returns, over the raw tables.
 
 TOKENIZE_REVIEWS_SQL = _q.DOC_TERMS + "SELECT review_id, words FROM t"
 

@@ -154,7 +154,7 @@ def feature_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_id", "split", "nnz", "total")
 
 
-# Reference SQL (DuckDB) for tests: the feature summary over the raw tables.
+# Expected-result SQL (DuckDB) for tests: the feature summary over the raw tables.
 
 FEATURE_ROWS_SUMMARY_SQL = (
     _q.DOC_TERMS + ", ds AS (SELECT review_id, CASE WHEN " + _q.TRAIN + " THEN 'train' ELSE 'test' END AS split FROM d) "

@@ -209,7 +209,7 @@ def stream_sentiment_by_product_hour(spark: SparkSession, data_dir: str,
     return agg.withColumn("pct_positive", F.col("n_positive") * 100.0 / F.col("n_texts"))
 
 
-# Reference SQL (DuckDB) for tests: the batch result the streams must equal.
+# Expected-result SQL (DuckDB) for tests: the batch result the streams must equal.
 
 _FIRST = ("WITH fd AS (SELECT * FROM incoming_texts QUALIFY row_number() OVER "
           "(PARTITION BY text_id ORDER BY received_at) = 1) ")
