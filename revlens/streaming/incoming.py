@@ -63,25 +63,34 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
 
 
 class ExactlyOnceWriter:
-    """foreachBatch target that writes each new text_id once."""
+    """foreachBatch target that writes each new text_id once.
+
+    Earlier output is searched only within the id range of the current
+    micro-batch (a range filter pushed into the parquet scan), and every
+    micro-batch is written sorted by text_id, so row groups whose id range
+    misses the batch are skipped by their statistics.
+    """
 
     def __init__(self, output: str, transform):
         self.output = output
         self.transform = transform
 
-    def _seen(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _seen(self, spark: SparkSession, batch_id: int, lo, hi) -> DataFrame | None:
         if not storage.path_exists(spark, self.output):
             return None
         prior = spark.read.parquet(self.output)
-        return prior.where(F.col("batch") < batch_id).select("text_id")
+        return (prior.where((F.col("batch") < batch_id) & F.col("text_id").between(lo, hi))
+                     .select("text_id"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = first_deliveries(batch)
-        seen = self._seen(spark, batch_id)
-        if seen is not None:
-            new = new.join(seen, "text_id", "left_anti")
-        out = self.transform(new)
+        lo, hi = batch.agg(F.min("text_id"), F.max("text_id")).first()
+        if lo is not None:
+            seen = self._seen(spark, batch_id, lo, hi)
+            if seen is not None:
+                new = new.join(seen, "text_id", "left_anti")
+        out = self.transform(new).sortWithinPartitions("text_id")
         out.write.mode("overwrite").parquet(posixpath.join(self.output, f"batch={batch_id}"))
 
 
