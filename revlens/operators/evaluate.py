@@ -87,6 +87,7 @@ def metrics_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def metrics(scores: DataFrame) -> DataFrame:
+    """accuracy and support-weighted precision, recall and F1 per model."""
     return metrics_from_counts(confusion_counts(scores))
 
 
@@ -230,4 +231,5 @@ def prediction_confidence(scores: DataFrame) -> DataFrame:
 
 
 def misclassified(scores: DataFrame) -> DataFrame:
+    """Rows whose prediction differs from the label (compared as numbers)."""
     return scores.where(_label() != _pred())

@@ -13,6 +13,7 @@ from revlens.functions.numeric import round_half_even
 
 
 def sentiment_by_rating(labelled: DataFrame) -> DataFrame:
+    """Rows per sentiment and rating, by rating."""
     return (labelled.groupBy("sentiment_text", "overall")
                     .agg(F.count(F.lit(1)).alias("n")).orderBy("overall", "sentiment_text"))
 
@@ -29,6 +30,7 @@ def sentiment_counts(labelled: DataFrame) -> DataFrame:
 
 
 def rating_histogram(labelled: DataFrame) -> DataFrame:
+    """Rows per rating, by rating."""
     return labelled.groupBy("overall").agg(F.count(F.lit(1)).alias("n")).orderBy("overall")
 
 
@@ -45,6 +47,7 @@ def sentiment_share(labelled: DataFrame) -> DataFrame:
 
 
 def rating_sentiment_crosstab(labelled: DataFrame) -> DataFrame:
+    """Per rating: Negative and Positive row counts."""
     y = F.col("sentiment_label")
     return labelled.groupBy("overall").agg(F.count_if(y == 0).alias("Negative"),
                                            F.count_if(y == 1).alias("Positive")).orderBy("overall")
@@ -56,10 +59,12 @@ def _with_month(labelled: DataFrame) -> DataFrame:
 
 
 def monthly_volume(labelled: DataFrame) -> DataFrame:
+    """Rows per UTC month of unixReviewTime (undated rows dropped)."""
     return _with_month(labelled).groupBy("month").agg(F.count(F.lit(1)).alias("n")).orderBy("month")
 
 
 def monthly_sentiment_trend(labelled: DataFrame) -> DataFrame:
+    """Per month: negative, positive and the positive share."""
     y = F.col("sentiment_label")
     agg = _with_month(labelled).groupBy("month").agg(
         F.count_if(y == 0).alias("negative"), F.count_if(y == 1).alias("positive"))

@@ -29,11 +29,13 @@ class EmptyVocabularyError(ValueError):
 
 
 def with_tokens(docs: DataFrame, text: str = "cleanedText", out: str = "words") -> DataFrame:
+    """Adds the token list of the cleaned text."""
     return docs.withColumn(out, tokenize(text))
 
 
 def with_filtered_words(docs: DataFrame, words: str = "words",
                         out: str = "filteredWords", stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """Adds the token list without stop words."""
     return docs.withColumn(out, remove_stop_words(words, stop_words))
 
 
@@ -103,6 +105,7 @@ def idf_weights(vocab: DataFrame, n_docs) -> DataFrame:
 
 
 def document_count(docs: DataFrame) -> DataFrame:
+    """One-row table (n_docs) of the number of documents."""
     return docs.agg(F.count(F.lit(1)).alias("n_docs"))
 
 
@@ -175,6 +178,7 @@ def fit_feature_model(docs: DataFrame, vocab_size: int = VOCAB_SIZE,
 
 
 def vocabulary_of(model: PipelineModel) -> list[str]:
+    """The vocabulary terms held by a fitted feature model, in index order."""
     for st in model.stages:
         if isinstance(st, CountVectorizerModel):
             return list(st.vocabulary)

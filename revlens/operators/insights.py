@@ -25,6 +25,7 @@ def _pred():
 
 
 def actual_vs_predicted(rows: DataFrame) -> DataFrame:
+    """Two rows, one per class: rows labelled and rows predicted as it."""
     y, p = _label(), _pred()
     agg = rows.agg(F.count_if(y == 0).alias("a0"), F.count_if(p == 0).alias("p0"),
                    F.count_if(y == 1).alias("a1"), F.count_if(p == 1).alias("p1"))
@@ -38,6 +39,7 @@ def actual_vs_predicted(rows: DataFrame) -> DataFrame:
 
 
 def misclassified_count(rows: DataFrame, best: DataFrame) -> DataFrame:
+    """One row: the model and its number of wrong predictions."""
     n = rows.agg(F.count_if(_label() != _pred()).alias("n_misclassified"))
     return with_model_name(best, n, "model", ["n_misclassified"])
 
@@ -60,6 +62,7 @@ def predicted_share(rows: DataFrame) -> DataFrame:
 
 def with_review_fields(rows: DataFrame, reviews: DataFrame, cols: list[str],
                        how: str = "inner") -> DataFrame:
+    """Adds review columns to scored rows by review_id."""
     return rows.join(reviews.select("review_id", *cols), "review_id", how)
 
 
@@ -87,12 +90,14 @@ def _corr(x, y):
 
 
 def rating_prediction_corr(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """n_rows and the rating/prediction correlation over rated rows."""
     j = with_review_fields(rows, reviews, ["overall"]).where(F.col("overall").isNotNull())
     x = F.col("overall").cast("double")
     return j.agg(F.count(F.lit(1)).alias("n_rows"), _corr(x, _pred()).alias("correlation"))
 
 
 def rating_prediction_crosstab(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per star rating: rows predicted negative and positive."""
     j = with_review_fields(rows, reviews, ["overall"]).where(F.col("overall").isNotNull())
     p = _pred()
     return j.groupBy("overall").agg(F.count_if(p == 0).alias("predicted_negative"),

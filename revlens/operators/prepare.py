@@ -41,17 +41,20 @@ def is_complete(rating: str = "overall", body: str = "reviewText",
 
 def is_polar(rating: str = "overall", negative_max: int = NEGATIVE_MAX,
              positive_min: int = POSITIVE_MIN):
+    """Rating clearly negative or positive (3 is neutral)."""
     r = F.col(rating)
     return (r <= negative_max) | (r >= positive_min)
 
 
 def drop_incomplete(df: DataFrame, rating="overall", body="reviewText",
                     headline="summary") -> DataFrame:
+    """Keeps rows with a rating and a non-empty body and headline."""
     return df.where(is_complete(rating, body, headline))
 
 
 def drop_neutral(df: DataFrame, rating="overall", negative_max=NEGATIVE_MAX,
                  positive_min=POSITIVE_MIN) -> DataFrame:
+    """Keeps rows rated at most negative_max or at least positive_min."""
     return df.where(is_polar(rating, negative_max, positive_min))
 
 
@@ -66,10 +69,12 @@ def full_review(headline="summary", body="reviewText"):
 
 
 def sentiment_label(rating: str = "overall", negative_max: int = NEGATIVE_MAX):
+    """0 when the rating is at most negative_max, else 1."""
     return F.when(F.col(rating) <= negative_max, F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 
 def with_labels(df: DataFrame, rating="overall", negative_max=NEGATIVE_MAX) -> DataFrame:
+    """Adds sentiment_label and sentiment_text."""
     return (df.withColumn("sentiment_label", sentiment_label(rating, negative_max))
               .withColumn("sentiment_text", label_name("sentiment_label")))
 
@@ -111,6 +116,7 @@ def documents(reviews: DataFrame, keep=()) -> DataFrame:
 
 
 def review_dates(reviews: DataFrame) -> DataFrame:
+    """Per distinct review: UTC date, its month, and the parsed text date."""
     d = epoch_to_date("unixReviewTime")
     return distinct_records(reviews, ["unixReviewTime", "reviewTime"]).select(
         "review_id", d.alias("review_date"), month_start(d).alias("review_month"),

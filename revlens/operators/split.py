@@ -19,12 +19,14 @@ def train_fraction_threshold(fraction: float) -> str:
 
 def is_train(id_col: str = "review_id", seed: int = DEFAULT_SEED,
              train_fraction: float = 0.8) -> Column:
+    """True when the row's hashed id falls in the training share."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
     return F.substring(digest, 1, 8) < F.lit(train_fraction_threshold(train_fraction))
 
 
 def with_split(df: DataFrame, id_col: str = "review_id", seed: int = DEFAULT_SEED,
                train_fraction: float = 0.8, out: str = "split") -> DataFrame:
+    """Adds split = 'train' or 'test' by hashed id."""
     return df.withColumn(out, F.when(is_train(id_col, seed, train_fraction), "train").otherwise("test"))
 
 

@@ -21,48 +21,59 @@ def scores(spark: SparkSession, data_dir: str, columns=_LABELS) -> DataFrame:
 
 
 def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of correct predictions per model, with its row count."""
     c = evaluate.confusion_counts(scores(spark, data_dir))
     return c.select("model", F.col("n").alias("n_rows"),
                     ((F.col("tp0") + F.col("tp1")) / F.col("n")).alias("accuracy"))
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted F1 over both classes, per model."""
     return evaluate.metrics(scores(spark, data_dir)).select("model", "weighted_f1")
 
 
 def weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted precision over both classes, per model."""
     return evaluate.metrics(scores(spark, data_dir)).select("model", "weighted_precision")
 
 
 def weighted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted recall over both classes (equals accuracy), per model."""
     return evaluate.metrics(scores(spark, data_dir)).select("model", "weighted_recall")
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the class-1 raw score, per model."""
     return evaluate.auc_roc(scores(spark, data_dir, ("sentiment_label", "score")))
 
 
 def approx_auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under an ROC curve reduced to about a thousand points, per model."""
     return evaluate.approx_auc_roc(scores(spark, data_dir, ("sentiment_label", "score")))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted class counts per model, all four cells present."""
     return evaluate.confusion_matrix(scores(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy and averages, per model."""
     return evaluate.classification_report(scores(spark, data_dir))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison table: four count-based metrics and exact AUC per model."""
     return evaluate.model_comparison(scores(spark, data_dir, ("sentiment_label", "prediction", "score")))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model with the higher exact AUC; logistic regression on a tie or a null AUC."""
     return evaluate.select_best_model(auc_roc(spark, data_dir))
 
 
 def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows whose prediction differs from the true label, with class names."""
     m = evaluate.misclassified(scores(spark, data_dir))
     return m.select("model", "review_id", "sentiment_label", "prediction",
                     label_name(F.col("sentiment_label")).alias("actual"),
@@ -70,6 +81,7 @@ def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scored row: predicted class name and its probability."""
     return evaluate.prediction_confidence(scores(spark, data_dir, ("prediction", "probability")))
 
 
@@ -86,46 +98,55 @@ def _reviews(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted row counts per class on the best model's rows."""
     rows, _ = _best(spark, data_dir)
     return insights.actual_vs_predicted(rows)
 
 
 def misclassified_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of wrong predictions of the best model."""
     rows, best = _best(spark, data_dir)
     return insights.misclassified_count(rows, best)
 
 
 def predicted_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentages of the best model's rows predicted positive and negative."""
     rows, best = _best(spark, data_dir)
     share = insights.predicted_share(rows)
     return insights.with_model_name(best, share, "model", ["pct_positive", "pct_negative"])
 
 
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product on the best model's rows: count, mean 0/1 prediction, mean rating."""
     rows, _ = _best(spark, data_dir)
     return insights.product_sentiment(rows, _reviews(spark, data_dir, "asin", "overall"))
 
 
 def first_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten smallest product ids of the product sentiment table, with positions."""
     return insights.first_products(product_sentiment(spark, data_dir))
 
 
 def rating_prediction_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of star rating and the best model's 0/1 prediction."""
     rows, _ = _best(spark, data_dir)
     return insights.rating_prediction_corr(rows, _reviews(spark, data_dir, "overall"))
 
 
 def rating_prediction_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star rating by the best model's predicted class, zero-filled."""
     rows, _ = _best(spark, data_dir)
     return insights.rating_prediction_crosstab(rows, _reviews(spark, data_dir, "overall"))
 
 
 def misclassified_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three errors of the best model with class names, rating and a text snippet."""
     rows, _ = _best(spark, data_dir)
     return insights.misclassified_examples(rows, tables.reviews(spark, data_dir))
 
 
 def best_model_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: best model, its rows, errors, rating correlation and predicted shares."""
     rows, best = _best(spark, data_dir)
     return insights.insight_summary(rows, _reviews(spark, data_dir, "overall"), best)
 

@@ -15,34 +15,42 @@ def _labelled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable reviews per sentiment and star rating."""
     return explore.sentiment_by_rating(_labelled(spark, data_dir))
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable reviews per sentiment class, both classes always present."""
     return explore.sentiment_counts(_labelled(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable reviews per star rating."""
     return explore.rating_histogram(_labelled(spark, data_dir))
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, percentage and rank of usable reviews per sentiment (the pie chart)."""
     return explore.sentiment_share(_labelled(spark, data_dir))
 
 
 def rating_sentiment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star rating by sentiment, zero-filled."""
     return explore.rating_sentiment_crosstab(_labelled(spark, data_dir))
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable reviews per UTC calendar month (the review trend), no gap filling."""
     return explore.monthly_volume(_labelled(spark, data_dir, "unixReviewTime"))
 
 
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly negative and positive counts with the positive share."""
     return explore.monthly_sentiment_trend(_labelled(spark, data_dir, "unixReviewTime"))
 
 
 def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: review count, mean rating and mean label (3 places)."""
     return explore.product_review_stats(_labelled(spark, data_dir, "asin"))
 
 

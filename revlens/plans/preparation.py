@@ -42,20 +42,24 @@ def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews with a rating and a non-empty body and headline."""
     df = prepare.drop_incomplete(tables.reviews(spark, data_dir))
     return prepare.distinct_records(df, ["overall", "reviewText", "summary"])
 
 
 def drop_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete distinct reviews rated 1-2 or 4-5 (ratings are not range-checked)."""
     return prepare.usable_reviews(tables.reviews(spark, data_dir), ["overall"])
 
 
 def full_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline, one space and body of each usable review."""
     df = prepare.usable_reviews(tables.reviews(spark, data_dir), ["summary", "reviewText"])
     return df.select("review_id", prepare.full_review().alias("fullReview"))
 
 
 def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable reviews with their 0/1 label and its name."""
     df = prepare.labelled_reviews(tables.reviews(spark, data_dir))
     return df.select("review_id", "overall", "sentiment_label", "sentiment_text")
 
@@ -67,16 +71,19 @@ def prepare_labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC date and month of each review's epoch seconds, and its parsed text date."""
     return prepare.review_dates(tables.reviews(spark, data_dir))
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned combined text of each usable review (never null)."""
     df = prepare.drop_neutral(prepare.drop_incomplete(tables.reviews(spark, data_dir)))
     cleaned = df.select("review_id", clean_text(prepare.full_review()).alias("cleanedText"))
     return cleaned.distinct()
 
 
 def cleanable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents: usable reviews whose cleaned text is not empty, with labels."""
     return prepare.documents(tables.reviews(spark, data_dir))
 
 
@@ -88,6 +95,7 @@ def review_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts from the raw table down to the training and test rows."""
     return quality.cleaning_funnel(tables.reviews(spark, data_dir))
 
 

@@ -10,6 +10,7 @@ STOP_WORDS_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGL
 
 
 def clean_sql(x: str) -> str:
+    """The review cleaning of `clean_text` as a DuckDB expression."""
     ws = WHITESPACE_CLASS
     return ("regexp_replace(lower(regexp_replace(regexp_replace(coalesce(" + x + ", ''), "
             "'<[^>]+>', '', 'g'), '[^a-zA-Z" + ws + "]', '', 'g')), "
@@ -17,6 +18,7 @@ def clean_sql(x: str) -> str:
 
 
 def epoch_date_sql(x: str) -> str:
+    """UTC date of epoch seconds as a DuckDB expression."""
     return f"(DATE '1970-01-01' + CAST(floor({x} / 86400) AS INTEGER))"
 
 

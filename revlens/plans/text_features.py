@@ -25,33 +25,40 @@ def _per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case tokens of each document, split at each single separator."""
     return features.with_tokens(_docs(spark, data_dir)).select("review_id", "words")
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens without English stop words, order kept."""
     return features.filtered_words(_docs(spark, data_dir)).select("review_id", "filteredWords")
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 10,000 most frequent terms found in at least two documents."""
     return features.vocabulary(_per_doc(spark, data_dir))
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of terms in the vocabulary."""
     return vocabulary(spark, data_dir).agg(F.count(F.lit(1)).alias("n_features"))
 
 
 def term_counts_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document and vocabulary term: its number of occurrences."""
     per_doc = _per_doc(spark, data_dir)
     return features.term_counts_long(per_doc, features.vocabulary(per_doc))
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ln((N + 1) / (df + 1)) for each vocabulary term."""
     docs = _docs(spark, data_dir)
     vocab = features.vocabulary(features.term_counts(features.filtered_words(docs)))
     return features.idf_weights(vocab, features.document_count(docs))
 
 
 def tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document and vocabulary term: count times IDF, unnormalised."""
     docs = _docs(spark, data_dir)
     per_doc = features.term_counts(features.filtered_words(docs))
     vocab = features.vocabulary(per_doc)
@@ -73,6 +80,7 @@ def top_terms_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) -> D
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's side of the 80/20 split, by hashed review_id."""
     return split.with_split(_docs(spark, data_dir)).select("review_id", "split")
 
 

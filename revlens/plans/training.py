@@ -31,6 +31,7 @@ SUMMARY_COLUMNS = (
 
 
 def training_dir(spark: SparkSession, data_dir: str, fit_on: str = "all") -> str:
+    """Folder of the training job's outputs for one data folder and fit mode."""
     return storage.job_dir(spark, data_dir, f"training_fit_{fit_on}")
 
 
@@ -114,6 +115,7 @@ def load_models(spark: SparkSession, data_dir: str, fit_on: str = "all"):
 
 
 def load_vocabulary(spark: SparkSession, data_dir: str, fit_on: str = "all") -> DataFrame:
+    """The vocabulary (term_index, term, doc_freq, idf) saved by the training job."""
     return spark.read.parquet(train(spark, data_dir, fit_on)["vocabulary"])
 
 

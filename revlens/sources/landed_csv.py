@@ -285,6 +285,7 @@ def loaded_records(classified: DataFrame) -> DataFrame:
 
 
 def quarantined_records(classified: DataFrame) -> DataFrame:
+    """Records that do not load, with file, start line, reason and text."""
     return classified.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "reason", F.col("raw").alias("record"))
 

@@ -42,6 +42,7 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +50,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -29,30 +29,37 @@ INCOMING_SCHEMA = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table `name` under a data folder."""
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder as a lazy DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review export table."""
     return read_table(spark, data_dir, "reviews")
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored held-out rows of the two models."""
     return read_table(spark, data_dir, "model_scores")
 
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physical lines of landed CSV files."""
     return read_table(spark, data_dir, "review_lines")
 
 
 def incoming_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming messages, read as a batch table."""
     return read_table(spark, data_dir, "incoming_texts")
 
 
 def probe_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probe sentences with an intended tone."""
     return read_table(spark, data_dir, "probe_texts")
 
 

@@ -47,6 +47,7 @@ def incoming_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def channel_name(c="channel"):
+    """Channel trimmed and lower-cased."""
     return F.lower(F.trim(F.col(c)))
 
 
@@ -109,10 +110,12 @@ def _read_output(spark: SparkSession, output: str, columns) -> DataFrame:
 # The transforms applied to each micro-batch's new messages.
 
 def dedupe_transform(new: DataFrame) -> DataFrame:
+    """The messages themselves."""
     return new
 
 
 def scoring_transform(feature_model, classifier):
+    """Scores messages with the saved models: label name, confidence, event time."""
     def transform(new: DataFrame) -> DataFrame:
         scored = models.score_text(new, feature_model, classifier)
         return scored.select("text_id", "received_at", channel_name().alias("channel"), "asin",
@@ -121,6 +124,7 @@ def scoring_transform(feature_model, classifier):
 
 
 def featurize_transform(vocabulary: DataFrame):
+    """Cleaned text, token count and known-term count against a vocabulary."""
     vocab = vocabulary.select("term").distinct()
 
     def transform(new: DataFrame) -> DataFrame:
@@ -165,12 +169,14 @@ def _run(spark, data_dir, name, transform, max_files_per_trigger=None, source=No
 
 def stream_dedupe_texts(spark: SparkSession, data_dir: str, source: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each incoming message once, as first delivered; resumable from its checkpoint."""
     out = _run(spark, data_dir, "dedupe", dedupe_transform, max_files_per_trigger, source)
     return _read_output(spark, out, MESSAGE_COLUMNS)
 
 
 def predict_text_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Label name and confidence for each distinct incoming message, written once."""
     from revlens.plans import training
     fmodel, best = training.load_models(spark, data_dir)
     out = _run(spark, data_dir, "predict", scoring_transform(fmodel, best),
@@ -181,6 +187,7 @@ def predict_text_stream(spark: SparkSession, data_dir: str, source: str | None =
 
 def stream_featurize_texts(spark: SparkSession, data_dir: str, source: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cleaned text, tokens and known vocabulary terms per distinct incoming message."""
     from revlens.plans import training
     vocab = training.load_vocabulary(spark, data_dir)
     out = _run(spark, data_dir, "featurize", featurize_transform(vocab),
@@ -190,6 +197,7 @@ def stream_featurize_texts(spark: SparkSession, data_dir: str, source: str | Non
 
 def stream_hourly_text_volume(spark: SparkSession, data_dir: str, source: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct messages and late arrivals per UTC hour of writing and channel."""
     out = _run(spark, data_dir, "hourly", hourly_transform, max_files_per_trigger, source)
     rows = spark.read.parquet(out)
     return rows.groupBy("hour_start", "channel").agg(
