@@ -105,11 +105,22 @@ def non_empty(c) -> F.Column:
     return F.explode(F.filter(F.array(c), lambda x: x != ""))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy per-row work (text
+    cleaning) when the input arrived in fewer partitions than the cluster
+    runs tasks at once, as a few large files do; otherwise leave it as is,
+    so large inputs pay no extra shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def documents(reviews: DataFrame, keep=()) -> DataFrame:
     """Usable reviews whose cleaned text is not empty, with their label:
     the rows that features and models use (review_id, sentiment_label,
     cleanedText and any `keep` columns)."""
-    usable = drop_neutral(drop_incomplete(reviews))
+    usable = spread(drop_neutral(drop_incomplete(reviews)))
     rows = usable.select("review_id", sentiment_label().alias("sentiment_label"), *keep,
                          non_empty(clean_text(full_review())).alias("cleanedText"))
     return rows.distinct()

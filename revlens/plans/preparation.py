@@ -77,7 +77,7 @@ def review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned combined text of each usable review (never null)."""
-    df = prepare.drop_neutral(prepare.drop_incomplete(tables.reviews(spark, data_dir)))
+    df = prepare.spread(prepare.drop_neutral(prepare.drop_incomplete(tables.reviews(spark, data_dir))))
     cleaned = df.select("review_id", clean_text(prepare.full_review()).alias("cleanedText"))
     return cleaned.distinct()
 
@@ -96,7 +96,9 @@ def review_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from the raw table down to the training and test rows."""
-    return quality.cleaning_funnel(tables.reviews(spark, data_dir))
+    reviews = tables.reviews(spark, data_dir).select(
+        "review_id", "overall", "reviewText", "summary")
+    return quality.cleaning_funnel(prepare.spread(reviews))
 
 
 # Expected-result SQL (DuckDB) for tests: what each job returns, over the raw tables.
