@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PREFERRED_MODEL = "logistic_regression"
-# Score ranges for the exact AUC: each range is one window task, so 200
-# ranges keep a task to about 5 million distinct scores even at a billion.
+# Score ranges for the exact AUC: each range is one window task. At least
+# 200, and about one per million scored rows beyond that (see bins_for_rows).
 EXACT_AUC_BINS = 200
+MAX_AUC_BINS = 100_000
+ROWS_PER_BIN = 1_000_000
+# Edges are looked up in two steps, a block of this many at a time.
+EDGE_BLOCK = 128
 # Points of the reduced ROC curve of the approximate AUC.
 AUC_BINS = 1000
 
@@ -127,6 +131,23 @@ def classification_report(scores: DataFrame) -> DataFrame:
     return c.select("model", F.inline(rows))
 
 
+def bins_for_rows(n_rows: int) -> int:
+    """Number of exact-AUC score ranges for a table of n_rows scored rows."""
+    return max(EXACT_AUC_BINS, min(MAX_AUC_BINS, n_rows // ROWS_PER_BIN))
+
+
+def _edges_below(edges: str, score) -> "F.Column":
+    """How many of the ascending `edges` are below `score`: first count
+    whole blocks of EDGE_BLOCK edges whose last edge is below it, then the
+    edges below it inside the next block, so a lookup reads about
+    2 * sqrt(edges) values instead of all of them."""
+    e = F.col(edges)
+    last_of_block = F.filter(e, lambda x, i: (i + 1) % EDGE_BLOCK == 0)
+    full = F.size(F.filter(last_of_block, lambda x: x < score))
+    block = F.slice(e, full * EDGE_BLOCK + 1, EDGE_BLOCK)
+    return full * EDGE_BLOCK + F.size(F.filter(block, lambda x: x < score))
+
+
 def _score_bins(scores: DataFrame, score_col: str, n_bins: int) -> DataFrame:
     """Distinct (model, score) with class counts and a score-range bin.
 
@@ -142,10 +163,10 @@ def _score_bins(scores: DataFrame, score_col: str, n_bins: int) -> DataFrame:
         edge_list = F.array_distinct(F.percentile_approx("score", probs, 10 * n_bins))
     else:
         edge_list = F.array().cast("array<double>")
-    edges = s.groupBy("model").agg(edge_list.alias("edges"))
-    in_bin = F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")),
-                             lambda e: e < F.col("score")))
-    return s.join(F.broadcast(edges), "model").withColumn("bin", in_bin).drop("edges")
+    edges = s.groupBy("model").agg(
+        F.coalesce(edge_list, F.array().cast("array<double>")).alias("edges"))
+    return (s.join(F.broadcast(edges), "model")
+             .withColumn("bin", _edges_below("edges", F.col("score"))).drop("edges"))
 
 
 def auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int = EXACT_AUC_BINS) -> DataFrame:
@@ -214,10 +235,10 @@ def best_model_rows(scores: DataFrame, best: DataFrame) -> DataFrame:
                        "model", "left_semi")
 
 
-def model_comparison(scores: DataFrame) -> DataFrame:
+def model_comparison(scores: DataFrame, n_bins: int = EXACT_AUC_BINS) -> DataFrame:
     """accuracy, weighted F1, precision, recall and exact AUC per model."""
     m = metrics(scores)
-    a = auc_roc(class_score(scores)).select("model", "auc")
+    a = auc_roc(class_score(scores), n_bins=n_bins).select("model", "auc")
     return m.join(a, "model", "left")
 
 

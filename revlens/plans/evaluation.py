@@ -43,8 +43,12 @@ def weighted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact area under the ROC curve of the class-1 raw score, per model."""
-    return evaluate.auc_roc(scores(spark, data_dir, ("sentiment_label", "score")))
+    """Exact area under the ROC curve of the class-1 raw score, per model.
+
+    The number of score ranges follows the table's row count (a count with
+    no columns reads only parquet footers)."""
+    n_bins = evaluate.bins_for_rows(tables.model_scores(spark, data_dir).count())
+    return evaluate.auc_roc(scores(spark, data_dir, ("sentiment_label", "score")), n_bins=n_bins)
 
 
 def approx_auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,9 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison table: four count-based metrics and exact AUC per model."""
-    return evaluate.model_comparison(scores(spark, data_dir, ("sentiment_label", "prediction", "score")))
+    n_bins = evaluate.bins_for_rows(tables.model_scores(spark, data_dir).count())
+    return evaluate.model_comparison(scores(spark, data_dir, ("sentiment_label", "prediction", "score")),
+                                     n_bins=n_bins)
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     n_features = vocab.agg(F.count(F.lit(1)).alias("features_extracted"))
     s_all = tables.model_scores(spark, data_dir)
     best = evaluate.select_best_model(evaluate.auc_roc(
-        evaluate.distinct_scores(s_all, ("sentiment_label", "score"))))
+        evaluate.distinct_scores(s_all, ("sentiment_label", "score")),
+        n_bins=evaluate.bins_for_rows(s_all.count())))
     rows = evaluate.best_model_rows(
         evaluate.distinct_scores(s_all, ("sentiment_label", "prediction")), best)
     m = evaluate.metrics(rows).drop("model")

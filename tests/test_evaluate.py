@@ -69,7 +69,7 @@ def test_exact_auc_matches_brute_force_with_ties(spark):
     rows += [(1, 99.0)] * 40 + [(0, 99.0)] * 10
     df = spark.createDataFrame([("m", i, y, s) for i, (y, s) in enumerate(rows)],
                                "model string, review_id long, sentiment_label int, score double")
-    for bins in (1, 3, 200):
+    for bins in (1, 3, 200, 700):
         got = evaluate.auc_roc(df, n_bins=bins).first()
         assert abs(got.auc - _brute_auc(rows)) < 1e-12
         assert got.n_positive == sum(y for y, _ in rows)
@@ -110,3 +110,18 @@ def test_copies_of_scored_rows_count_once(spark):
     doubled = df.unionByName(df.limit(2))
     c = evaluate.confusion_counts(evaluate.distinct_scores(doubled)).first()
     assert c.n == 4
+
+
+def test_two_step_edge_lookup_counts_edges_below(spark):
+    from revlens.operators.evaluate import EDGE_BLOCK, _edges_below
+    edges = sorted({float(x) for x in random.Random(2).sample(range(10000), 900)})
+    probes = [-1.0, 0.0, 5000.5, 9999.0, 20000.0] + [edges[i] for i in (0, EDGE_BLOCK - 1, EDGE_BLOCK, 899 - 12)]
+    df = spark.createDataFrame([(p, edges) for p in probes], "score double, edges array<double>")
+    got = [r.k for r in df.select(_edges_below("edges", F.col("score")).alias("k")).collect()]
+    assert got == [sum(e < p for e in edges) for p in probes]
+
+
+def test_bins_grow_with_rows():
+    assert evaluate.bins_for_rows(0) == 200
+    assert evaluate.bins_for_rows(5 * 10 ** 9) == 5000
+    assert evaluate.bins_for_rows(10 ** 13) == evaluate.MAX_AUC_BINS
