@@ -79,7 +79,9 @@ def train(spark: SparkSession, data_dir: str, fit_on: str = "all") -> dict[str,
         scored = models.scored_rows(lr, test_rows, models.LOGISTIC).unionByName(
             models.scored_rows(rf, test_rows, models.FOREST))
         scored = storage.write_table(scored, p["predictions"])
-        comparison = storage.write_table(evaluate.model_comparison(scored).coalesce(1), p["comparison"])
+        n_bins = evaluate.bins_for_rows(scored.count())
+        comparison = storage.write_table(
+            evaluate.model_comparison(scored, n_bins=n_bins).coalesce(1), p["comparison"])
 
         best = evaluate.select_best_model(comparison.select("model", "auc")).first()
         chosen = lr if best.best_model == models.LOGISTIC else rf
