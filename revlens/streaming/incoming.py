@@ -85,14 +85,18 @@ class ExactlyOnceWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = first_deliveries(batch)
-        lo, hi = batch.agg(F.min("text_id"), F.max("text_id")).first()
-        if lo is not None:
-            seen = self._seen(spark, batch_id, lo, hi)
-            if seen is not None:
-                new = new.join(seen, "text_id", "left_anti")
-        out = self.transform(new).sortWithinPartitions("text_id")
-        out.write.mode("overwrite").parquet(posixpath.join(self.output, f"batch={batch_id}"))
+        batch = batch.persist()
+        try:
+            new = first_deliveries(batch)
+            lo, hi = batch.agg(F.min("text_id"), F.max("text_id")).first()
+            if lo is not None:
+                seen = self._seen(spark, batch_id, lo, hi)
+                if seen is not None:
+                    new = new.join(seen, "text_id", "left_anti")
+            out = self.transform(new).sortWithinPartitions("text_id")
+            out.write.mode("overwrite").parquet(posixpath.join(self.output, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
 
 def run_to_completion(stream: DataFrame, writer: ExactlyOnceWriter, checkpoint: str) -> None:
@@ -124,18 +128,21 @@ def scoring_transform(feature_model, classifier):
 
 
 def featurize_transform(vocabulary: DataFrame):
-    """Cleaned text, token count and known-term count against a vocabulary."""
-    vocab = vocabulary.select("term").distinct()
+    """Cleaned text, token count and known-term count against a vocabulary
+    (at most the vocabulary size, so it is broadcast), in one pass: tokens
+    are exploded (a message without tokens keeps one row), flagged by the
+    vocabulary and counted back per message."""
+    vocab = vocabulary.select("term").distinct().withColumn("_known", F.lit(True))
 
     def transform(new: DataFrame) -> DataFrame:
         toks = new.select("text_id", clean_text("text").alias("cleanedText")).withColumn(
             "tokens", remove_stop_words(tokenize("cleanedText")))
-        exploded = toks.select("text_id", F.explode("tokens").alias("term"))
-        known = (exploded.join(F.broadcast(vocab), "term", "left_semi")
-                         .groupBy("text_id").agg(F.count(F.lit(1)).alias("n_known")))
-        return (toks.join(known, "text_id", "left").select(
-            "text_id", "cleanedText", F.size("tokens").alias("n_tokens"),
-            F.coalesce("n_known", F.lit(0)).cast("int").alias("n_known")))
+        exploded = toks.select("text_id", "cleanedText", F.size("tokens").alias("n_tokens"),
+                               F.explode_outer("tokens").alias("term"))
+        flagged = exploded.join(F.broadcast(vocab), "term", "left")
+        return flagged.groupBy("text_id", "cleanedText", "n_tokens").agg(
+            F.count_if(F.col("_known").isNotNull()).cast("int").alias("n_known")).select(
+            "text_id", "cleanedText", F.col("n_tokens").cast("int"), "n_known")
     return transform
 
 

@@ -151,3 +151,13 @@ def test_features_can_be_fitted_on_training_rows_only(spark, small_dir, trained)
                    .select(F.explode("filteredWords").alias("t")).collect()}
     assert vocab <= train_terms
     assert feats.count() == docs.count()
+
+
+def test_featurize_counts_known_terms_and_keeps_stop_word_only_text(spark):
+    vocab = spark.createDataFrame([("good",), ("",), ("plot",)], "term string")
+    # Made-up messages for the test.
+    msgs = spark.createDataFrame([(1, "Good, good PLOT!"), (2, "the"), (3, None), (4, "odd words")],
+                                 "text_id long, text string")
+    got = {r.text_id: (r.cleanedText, r.n_tokens, r.n_known)
+           for r in incoming.featurize_transform(vocab)(msgs).collect()}
+    assert got == {1: ("good good plot", 3, 3), 2: ("the", 0, 0), 3: ("", 1, 1), 4: ("odd words", 2, 0)}
