@@ -136,15 +136,18 @@ def bins_for_rows(n_rows: int) -> int:
     return max(EXACT_AUC_BINS, min(MAX_AUC_BINS, n_rows // ROWS_PER_BIN))
 
 
-def _edges_below(edges: str, score) -> "F.Column":
-    """How many of the ascending `edges` are below `score`: first count
-    whole blocks of EDGE_BLOCK edges whose last edge is below it, then the
-    edges below it inside the next block, so a lookup reads about
-    2 * sqrt(edges) values instead of all of them."""
-    e = F.col(edges)
-    last_of_block = F.filter(e, lambda x, i: (i + 1) % EDGE_BLOCK == 0)
-    full = F.size(F.filter(last_of_block, lambda x: x < score))
-    block = F.slice(e, full * EDGE_BLOCK + 1, EDGE_BLOCK)
+def block_ends(edges: str) -> "F.Column":
+    """The last edge of each block of EDGE_BLOCK ascending edges."""
+    return F.filter(F.col(edges), lambda x, i: (i + 1) % EDGE_BLOCK == 0)
+
+
+def _edges_below(edges: str, ends: str, score) -> "F.Column":
+    """How many of the ascending `edges` are below `score`, given their
+    `block_ends`: first the whole blocks whose last edge is below it, then
+    the edges below it inside the next block, so a lookup reads about
+    edges / EDGE_BLOCK + EDGE_BLOCK values instead of all of them."""
+    full = F.size(F.filter(F.col(ends), lambda x: x < score))
+    block = F.slice(F.col(edges), full * EDGE_BLOCK + 1, EDGE_BLOCK)
     return full * EDGE_BLOCK + F.size(F.filter(block, lambda x: x < score))
 
 
@@ -163,10 +166,12 @@ def _score_bins(scores: DataFrame, score_col: str, n_bins: int) -> DataFrame:
         edge_list = F.array_distinct(F.percentile_approx("score", probs, 10 * n_bins))
     else:
         edge_list = F.array().cast("array<double>")
-    edges = s.groupBy("model").agg(
-        F.coalesce(edge_list, F.array().cast("array<double>")).alias("edges"))
+    edges = (s.groupBy("model")
+              .agg(F.coalesce(edge_list, F.array().cast("array<double>")).alias("edges"))
+              .withColumn("ends", block_ends("edges")))
     return (s.join(F.broadcast(edges), "model")
-             .withColumn("bin", _edges_below("edges", F.col("score"))).drop("edges"))
+             .withColumn("bin", _edges_below("edges", "ends", F.col("score")))
+             .drop("edges", "ends"))
 
 
 def auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int = EXACT_AUC_BINS) -> DataFrame:

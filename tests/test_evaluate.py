@@ -113,11 +113,12 @@ def test_copies_of_scored_rows_count_once(spark):
 
 
 def test_two_step_edge_lookup_counts_edges_below(spark):
-    from revlens.operators.evaluate import EDGE_BLOCK, _edges_below
+    from revlens.operators.evaluate import EDGE_BLOCK, _edges_below, block_ends
     edges = sorted({float(x) for x in random.Random(2).sample(range(10000), 900)})
     probes = [-1.0, 0.0, 5000.5, 9999.0, 20000.0] + [edges[i] for i in (0, EDGE_BLOCK - 1, EDGE_BLOCK, 899 - 12)]
     df = spark.createDataFrame([(p, edges) for p in probes], "score double, edges array<double>")
-    got = [r.k for r in df.select(_edges_below("edges", F.col("score")).alias("k")).collect()]
+    df = df.withColumn("ends", block_ends("edges"))
+    got = [r.k for r in df.select(_edges_below("edges", "ends", F.col("score")).alias("k")).collect()]
     assert got == [sum(e < p for e in edges) for p in probes]
 
 
