@@ -107,12 +107,13 @@ def non_empty(c) -> F.Column:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster before CPU-heavy per-row work (text
-    cleaning) when the input arrived in fewer partitions than the cluster
-    runs tasks at once, as a few large files do; otherwise leave it as is,
-    so large inputs pay no extra shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    cleaning) when the input would keep at most a quarter of the cluster's
+    task slots busy, as a small input in one or two files does. Larger
+    inputs already split into enough partitions and are left as they are,
+    so they pay no extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 <= slots:
+        return df.repartition(slots)
     return df
 
 
