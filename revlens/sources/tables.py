@@ -10,6 +10,8 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 REVIEW_COLUMNS = (
     "asin", "helpful", "overall", "reviewText", "reviewTime",
@@ -75,7 +77,5 @@ def csv_scan(spark: SparkSession, path: str, multi_line: bool = True,
           .option("multiLine", multi_line).option("inferSchema", False).csv(path))
     if schema is None:
         return df
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import _parse_datatype_string
-    st = _parse_datatype_string(schema)
+    st = StructType.fromDDL(schema)
     return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in st.fields])
