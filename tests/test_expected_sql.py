@@ -57,3 +57,28 @@ def test_job_matches_expected_sql(spark, data_root, module, name, sql):
     cols, theirs = _duck(sql, data_dir)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert Counter(ours) == Counter(theirs)
+
+
+SETTINGS_SENSITIVE = [
+    (preparation, "review_dates", preparation.REVIEW_DATES_SQL),
+    (preparation, "review_quality_checks", preparation.REVIEW_QUALITY_CHECKS_SQL),
+    (exploration, "monthly_sentiment_trend", exploration.MONTHLY_SENTIMENT_TREND_SQL),
+    (incoming, "stream_hourly_text_volume", incoming.STREAM_HOURLY_TEXT_VOLUME_SQL),
+]
+
+
+@pytest.mark.parametrize("module,name,sql", SETTINGS_SENSITIVE, ids=[c[1] for c in SETTINGS_SENSITIVE])
+def test_results_do_not_depend_on_session_settings(spark, data_root, module, name, sql):
+    data_dir = os.path.join(data_root, "sf0.001")
+    old_tz = spark.conf.get("spark.sql.session.timeZone")
+    old_ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = getattr(module, name)(spark, data_dir)
+        ours = Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_tz)
+        spark.conf.set("spark.sql.ansi.enabled", old_ansi)
+    _, theirs = _duck(sql, data_dir)
+    assert ours == Counter(theirs)
