@@ -161,3 +161,18 @@ def test_featurize_counts_known_terms_and_keeps_stop_word_only_text(spark):
     got = {r.text_id: (r.cleanedText, r.n_tokens, r.n_known)
            for r in incoming.featurize_transform(vocab)(msgs).collect()}
     assert got == {1: ("good good plot", 3, 3), 2: ("the", 0, 0), 3: ("", 1, 1), 4: ("odd words", 2, 0)}
+
+
+def test_first_delivery_wins_within_a_micro_batch(spark):
+    import datetime as dt
+    t0 = dt.datetime(2014, 7, 24, 10, 0, 0)
+    # Made-up deliveries for the test: message 1 arrives three times.
+    rows = [(1, t0, t0 + dt.timedelta(seconds=9), "web", None, "late copy"),
+            (1, t0, t0 + dt.timedelta(seconds=2), "web", None, "late copy"),
+            (1, t0, t0 + dt.timedelta(seconds=5), "web", None, "late copy"),
+            (2, None, t0, " App", "B1", None)]
+    df = spark.createDataFrame(rows, "text_id long, sent_at timestamp, received_at timestamp, "
+                                     "channel string, asin string, text string")
+    got = {r.text_id: r for r in incoming.first_deliveries(df).collect()}
+    assert got[1].received_at == t0 + dt.timedelta(seconds=2)
+    assert got[2].channel == " App" and got[2].text is None and len(got) == 2
