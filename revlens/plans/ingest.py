@@ -50,10 +50,15 @@ def csv_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the landed records into the review table and write the result."""
+    """Load the landed files (bad records quarantined, each file once), upsert
+    the loaded records into the review table and write the result."""
     stored = prepare.distinct_records(tables.reviews(spark, data_dir))
     _, classified = parse_landed(spark, data_dir)
-    records = landed_csv.loaded_records(classified)
+    classified = classified.persist()
+    try:
+        records = ingest_landed(classified, storage.job_dir(spark, data_dir, "tables", "landed"))
+    finally:
+        classified.unpersist()
     next_id = (stored.agg(F.max("review_id")).first()[0] or 0) + 1
     merged = merge.upsert_reviews(stored, records, next_id)
     out = storage.job_dir(spark, data_dir, "tables", "reviews_merged")
