@@ -26,6 +26,14 @@ def written(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def side_of_join(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """df, marked for broadcast if it has few rows; a larger one joins by shuffling both sides.
+
+    For narrow rows only. df should be cheap to count, such as written rows.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """A document's fold, 0 to folds - 1, from the CRC-32 of its id; null ids are in fold 0."""
     crc = F.crc32(F.col(doc_id).cast("string").cast("binary"))
