@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +19,18 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def written(df: DataFrame) -> DataFrame:
-    """df, computed once and read back from the shared checkpoint folder.
+    """df, computed once, written to the shared checkpoint folder and read back.
 
-    Later steps start from the written rows, also after executors are lost.
+    Later steps start from the written files, also after executors are lost.
+    The files go when the session's JVM ends.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = posixpath.join(shared_dir(spark), f"corpus-step-{uuid.uuid4().hex}")
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    df.write.parquet(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def side_of_join(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
