@@ -17,8 +17,8 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_to_date(c: Column | str) -> Column:
-    """UTC calendar date of epoch seconds, by integer arithmetic."""
-    days = F.floor(_col(c) / F.lit(SECONDS_PER_DAY)).cast("int")
+    """UTC calendar date of epoch seconds, by integer arithmetic; null beyond the range of dates."""
+    days = F.floor(_col(c) / F.lit(SECONDS_PER_DAY)).try_cast("int")
     return F.date_from_unix_date(days)
 
 

@@ -155,8 +155,9 @@ def _score_bins(scores: DataFrame, score_col: str, n_bins: int) -> DataFrame:
     """Distinct (model, score) with class counts and a score-range bin.
 
     Scores are first collapsed to distinct values, so a score shared by a
-    third of all rows is one row. Bin edges are approximate quantiles of the
-    distinct scores of each model (at most n_bins - 1 per model, broadcast).
+    third of all rows is one row. Bin edges are approximate quantiles of all
+    scored rows of each model (at most n_bins - 1 per model, broadcast), so
+    that a frequent score is an edge and shares its bin with few other rows.
     """
     y = _label()
     s = (scores.groupBy("model", F.col(score_col).alias("score"))
@@ -166,7 +167,7 @@ def _score_bins(scores: DataFrame, score_col: str, n_bins: int) -> DataFrame:
         edge_list = F.array_distinct(F.percentile_approx("score", probs, 10 * n_bins))
     else:
         edge_list = F.array().cast("array<double>")
-    edges = (s.groupBy("model")
+    edges = (scores.select("model", F.col(score_col).alias("score")).groupBy("model")
               .agg(F.coalesce(edge_list, F.array().cast("array<double>")).alias("edges"))
               .withColumn("ends", block_ends("edges")))
     return (s.join(F.broadcast(edges), "model")

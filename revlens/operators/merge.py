@@ -36,9 +36,8 @@ def upsert_reviews(stored: DataFrame, records: DataFrame, next_id: int) -> DataF
     Per key, each side keeps its latest row. A record replaces the stored row
     when its unixReviewTime is not null and not older, keeping the stored
     review_id; a record with a new key is inserted with ids next_id,
-    next_id+1, ... in (file_name, line_no) order. Stored rows with a null
-    key pass through. Records with a null key cannot be matched and are
-    left out, so that merging the same files again changes nothing.
+    next_id+1, ... in (file_name, line_no) order. Rows with a null
+    key match nothing and pass through, records among them with new ids.
     """
     value_cols = [c for c in REVIEW_COLUMNS]
     s = _latest_per_key(stored.where(_has_key()), ["review_id"], value_cols)
@@ -57,7 +56,10 @@ def upsert_reviews(stored: DataFrame, records: DataFrame, next_id: int) -> DataF
         *[F.when(take_record, r_cols[c]).otherwise(s_cols[c]).alias(c)
           if c not in KEY else F.col(c) for c in value_cols])
     kept = merged.where(F.col("review_id").isNotNull())
-    new = sequential_index(merged.where(F.col("review_id").isNull()),
+    unmatched = records.where(~_has_key()).select(
+        F.lit(None).cast("long").alias("review_id"), F.col("file_name").alias("_file"),
+        F.col("line_no").alias("_line"), *value_cols)
+    new = sequential_index(merged.where(F.col("review_id").isNull()).unionByName(unmatched),
                            [F.col("_file"), F.floor(F.col("_line") / 4096)],
                            ["_line"], out="_seq", start=next_id)
     new = new.withColumn("review_id", F.col("_seq"))

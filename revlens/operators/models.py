@@ -65,8 +65,13 @@ def score_text(texts: DataFrame, feature_model: PipelineModel, classifier: Pipel
     """
     txt = clean_text(text_col) if clean else F.coalesce(F.col(text_col), F.lit(""))
     df = texts.withColumn("cleanedText", txt)
-    feats = feature_model.transform(df)
-    scored = classifier.transform(feats)
+    *text_stages, counts, weights = feature_model.stages
+    for stage in text_stages:
+        df = stage.transform(df)
+    words = counts.getInputCol()
+    none = F.array().cast("array<string>")
+    df = df.withColumn(words, F.when(F.col("cleanedText") == "", none).otherwise(F.col(words)))
+    scored = classifier.transform(weights.transform(counts.transform(df)))
     p = F.col("prediction")
     conf = F.element_at(vector_to_array("probability"), p.cast("int") + 1)
     keep = [c for c in texts.columns]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,14 @@ def parse_landed(spark: SparkSession, data_dir: str):
 
 
 def ingest_landed(classified: DataFrame, out_dir: str) -> DataFrame:
-    """Write loaded and quarantined records, partitioned by source file with
-    dynamic partition overwrite: loading a file again replaces its rows, so
-    the table holds every file once. Returns the loaded table."""
-    import posixpath
+    """Write loaded and quarantined records, replacing both tables.
+
+    classified covers all landed files, so each file is in the tables once, as
+    it was landed last. Returns the loaded table."""
     loaded = landed_csv.loaded_records(classified)
     bad = landed_csv.quarantined_records(classified)
     for df, name in ((loaded, "records"), (bad, "quarantine")):
-        (df.withColumn("source_file", F.col("file_name")).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
-           .parquet(posixpath.join(out_dir, name)))
+        df.write.mode("overwrite").parquet(posixpath.join(out_dir, name))
     spark = classified.sparkSession
     return spark.read.parquet(posixpath.join(out_dir, "records")).select(*INGESTED_COLUMNS)
 

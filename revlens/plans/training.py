@@ -13,6 +13,7 @@ saved results.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -37,24 +38,25 @@ def training_dir(spark: SparkSession, data_dir: str, fit_on: str = "all") -> str
 
 def _paths(base: str) -> dict[str, str]:
     names = ("predictions", "comparison", "vocabulary", "feature_model", "best_model",
-             "summary", "features", "done")
+             "summary", "features")
     out = {n: posixpath.join(base, n) for n in names}
     out["classifiers"] = posixpath.join(base, "classifiers")
     return out
 
 
 def train(spark: SparkSession, data_dir: str, fit_on: str = "all") -> dict[str, str]:
-    """Run the training job unless its results already exist; return the
-    paths of what it wrote.
+    """Train on the reviews as they are now; return the paths of what was written.
+
+    Each run writes to a folder of its own, so results of earlier runs stay
+    readable; the last one to finish is what `newest` finds.
 
     fit_on="all" fits vocabulary and IDF on all documents before the split
     (test text then shapes the features); fit_on="train" fits them on the
     training rows only.
     """
     base = training_dir(spark, data_dir, fit_on)
-    p = _paths(base)
-    if storage.path_exists(spark, p["done"]):
-        return p
+    run = uuid.uuid4().hex
+    p = _paths(posixpath.join(base, run))
 
     docs = split.with_split(prepare.documents(tables.reviews(spark, data_dir)))
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
@@ -103,22 +105,31 @@ def train(spark: SparkSession, data_dir: str, fit_on: str = "all") -> dict[str,
                    "weighted_precision DOUBLE, weighted_recall DOUBLE, pct_positive DOUBLE, "
                    "pct_negative DOUBLE")
         storage.write_table(summary.coalesce(1), p["summary"])
-        spark.createDataFrame([(best.best_model,)], "best_model STRING").write.mode(
-            "overwrite").parquet(p["done"])
+        spark.createDataFrame([(run,)], "run STRING").write.mode("overwrite").parquet(
+            posixpath.join(base, "newest"))
     finally:
         docs.unpersist()
     return p
 
 
+def newest(spark: SparkSession, data_dir: str, fit_on: str = "all") -> dict[str, str]:
+    """Paths of the newest finished training run; trains if there is none."""
+    base = training_dir(spark, data_dir, fit_on)
+    pointer = posixpath.join(base, "newest")
+    if not storage.path_exists(spark, posixpath.join(pointer, "_SUCCESS")):
+        return train(spark, data_dir, fit_on)
+    return _paths(posixpath.join(base, spark.read.parquet(pointer).first()["run"]))
+
+
 def load_models(spark: SparkSession, data_dir: str, fit_on: str = "all"):
     """(feature model, best model) saved by the training job."""
-    p = train(spark, data_dir, fit_on)
+    p = newest(spark, data_dir, fit_on)
     return PipelineModel.load(p["feature_model"]), PipelineModel.load(p["best_model"])
 
 
 def load_vocabulary(spark: SparkSession, data_dir: str, fit_on: str = "all") -> DataFrame:
     """The vocabulary (term_index, term, doc_freq, idf) saved by the training job."""
-    return spark.read.parquet(train(spark, data_dir, fit_on)["vocabulary"])
+    return spark.read.parquet(newest(spark, data_dir, fit_on)["vocabulary"])
 
 
 def sentiment_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +157,10 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: split, nnz and total of its TF-IDF vector, from the
-    saved feature model's vocabulary and weights in long form."""
-    p = train(spark, data_dir)
+    """Per document: split, nnz and total of its TF-IDF vector, with
+    vocabulary and weights fitted on the same documents."""
     docs = split.with_split(prepare.documents(tables.reviews(spark, data_dir)))
-    vocab = spark.read.parquet(p["vocabulary"])
+    _, vocab, _ = features.fit_feature_model(docs.select("review_id", "cleanedText"))
     per_doc = features.term_counts(features.filtered_words(docs))
     values = features.tfidf_long(features.term_counts_long(per_doc, vocab),
                                  vocab.select("term_index", "idf"))

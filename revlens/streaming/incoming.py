@@ -77,9 +77,10 @@ class ExactlyOnceWriter:
         self.transform = transform
 
     def _seen(self, spark: SparkSession, batch_id: int, lo, hi) -> DataFrame | None:
-        if not storage.path_exists(spark, self.output):
+        if batch_id == 0 or not storage.path_exists(spark, self.output):
             return None
-        prior = spark.read.parquet(self.output)
+        # A batch that broke off may have left a folder without data, so the schema is given.
+        prior = spark.read.schema("text_id BIGINT, batch BIGINT").parquet(self.output)
         return (prior.where((F.col("batch") < batch_id) & F.col("text_id").between(lo, hi))
                      .select("text_id"))
 

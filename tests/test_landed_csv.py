@@ -109,9 +109,10 @@ def test_upsert_rules_and_rerun(spark):
     merged = merge.upsert_reviews(stored, records, next_id=100)
     got = {r.review_id: (r.asin, r.reviewText) for r in merged.collect()}
     assert got == {1: ("B1", "edited"), 3: ("B2", "kept"), 4: (None, "no product"),
-                   5: ("B5", "now dated"), 100: ("B9", "new one"), 101: ("B8", "new two")}
-    again = merge.upsert_reviews(merged, records, next_id=1000)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+                   5: ("B5", "now dated"), 100: ("B9", "new one"), 101: ("B8", "new two"),
+                   102: (None, "unmatched")}
+    again = merge.upsert_reviews(merged, records.where("asin is not null"), next_id=1000)
+    assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
 
 
 def test_chunked_scan_equals_sequential_reading(spark):
