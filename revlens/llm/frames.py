@@ -69,6 +69,11 @@ def ranked(df: DataFrame, order: list[str], out: str = "rank") -> DataFrame:
                 .drop("_part", "_start", at))
 
 
+def schema_with(df: DataFrame, added: str) -> str:
+    """The schema of df's columns but the last one, and the added columns."""
+    return ", ".join([*(f"`{name}` {kind}" for name, kind in df.dtypes[:-1]), added])
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None]:
     """A string column as UTF-8 bytes."""
     values = batch.column(batch.schema.get_field_index(column))

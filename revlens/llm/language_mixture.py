@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.frames import fold, texts_of
+from revlens.llm.frames import fold, schema_with, texts_of
 from revlens.llm.words import joined, slices, spans
 from revlens.sources.tables import read_table
 
@@ -129,7 +129,6 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     one without a letter.
     """
     kept = docs.columns[:-1]
-    kinds = ", ".join(f"{n} {t}" for n, t in docs.dtypes[:-1])
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +145,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
     return docs.select(*kept, letters).mapInArrow(
-        identified, f"{kinds}, lang_pred string, score double, languages array<string>")
+        identified, schema_with(docs, "lang_pred string, score double, languages array<string>"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.frames import documents, texts_of
+from revlens.llm.frames import documents, schema_with, texts_of
 from revlens.llm.words import WORD_BYTES, hash_runs, hash_words, slices
 
 RUN_WORDS = 3
@@ -79,8 +79,7 @@ def count_words(docs: DataFrame, column: str = "n_words") -> DataFrame:
                 [*batch.columns[:-1], pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))],
                 [*kept, column])
 
-    kinds = ", ".join(f"{n} {t}" for n, t in docs.dtypes[:-1])
-    return docs.mapInArrow(counted, f"{kinds}, {column} long")
+    return docs.mapInArrow(counted, schema_with(docs, f"{column} long"))
 
 
 def find_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,

@@ -165,12 +165,12 @@ def link_similar(docs: DataFrame) -> DataFrame:
                         & (100 * F.col("g.most_n") >= PERCENT * F.col("q.n"))
                         & (100 * F.col("q.n") >= PERCENT * F.col("g.least_n"))
                         & (100 * outside <= (100 - PERCENT) * F.col("q.n")))
-    opened = opened.select("q.key", "q.node", "q.n", "q.odd", F.col("g.component").alias("component")).alias("o")
-    inside = member.alias("m")
+    opened = opened.select("q.node", "q.n", "q.odd", F.col("g.component").alias("component")).distinct().alias("o")
+    inside = member.select("component", "node", "n", "odd").distinct().alias("m")
     differ = _bits([F.col("o.odd")[i].bitwiseXOR(F.col("m.odd")[i]) for i in range(FOLDED)])
-    close = opened.join(inside, (F.col("o.key") == F.col("m.key")) & (F.col("o.component") == F.col("m.component"))
+    close = opened.join(inside, (F.col("o.component") == F.col("m.component"))
                         & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("o.n") + F.col("m.n"))))
-    pairs = close.select(F.col("o.node").alias("a"), F.col("m.node").alias("b")).distinct()
+    pairs = close.select(F.col("o.node").alias("a"), F.col("m.node").alias("b"))
     more = _similar(pairs, sets)
 
     classes = connect(links.union(more))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import pu_learning, pu_samples
-from revlens.llm.frames import documents, fold, texts_of
+from revlens.llm.frames import documents, fold, schema_with, texts_of
 from revlens.llm.words import NOT_SPACE, hash_words, slices
 from revlens.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def _mapped(docs: DataFrame, out: str, kind: pa.DataType, make) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(make(values), kind)], [*kept, out.split()[0]])
 
-    return docs.mapInArrow(mapped, ", ".join([*(f"{n} {t}" for n, t in docs.dtypes[:-1]), out]))
+    return docs.mapInArrow(mapped, schema_with(docs, out))
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str, learn: Column,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import pu_learning, pu_samples
-from revlens.llm.frames import documents, fold, texts_of
+from revlens.llm.frames import documents, fold, schema_with, texts_of
 from revlens.llm.words import WORD_BYTES, hash_stems, slices
 from revlens.sources.tables import read_table
 
@@ -102,8 +102,7 @@ def score_texts(docs: DataFrame, words: np.ndarray, weights: np.ndarray) -> Data
             total = pu_learning.sigmoid(np.concatenate([np.zeros(0), *total]) + weights[-1])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(total)], [*kept, "score"])
 
-    kinds = ", ".join(f"{n} {t}" for n, t in docs.dtypes[:-1])
-    return docs.mapInArrow(scored, f"{kinds}, score double")
+    return docs.mapInArrow(scored, schema_with(docs, "score double"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
