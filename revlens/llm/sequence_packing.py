@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.frames import documents, ranked
+from revlens.llm.frames import documents, ranked, written
 
 SEQUENCE_TOKENS = 2048
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -132,6 +132,7 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "norm")
 
     Offsets within a sequence start at 0 and leave no gap.
     """
+    pieces = written(pieces)  # sorting reads its input twice, and tokenising is the costly part
     order = [c for c in ("doc_id", "piece", "ids_crc32") if c in pieces.columns]
     rows = ranked(pieces.withColumn("_shorter", -F.col("length")), ["_shorter", *order], "_rank")
     counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
