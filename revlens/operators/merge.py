@@ -3,13 +3,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.operators.ordering import sequential_index
 from revlens.sources.tables import REVIEW_COLUMNS
 
 KEY = ("reviewerID", "asin")
+ID_SLOTS = 4096
 _LOWEST = -(2 ** 63)
 
 
@@ -29,19 +29,35 @@ def _latest_per_key(df: DataFrame, tiebreak: list[str], cols: list[str]) -> Data
         *[F.col(f"b.v_{c}").alias(c) for c in cols if c not in KEY])
 
 
+def _with_new_ids(records: DataFrame, next_id: int) -> DataFrame:
+    """Add new_id: unique, at least next_id, and the same on every run.
+
+    Files are spread over ID_SLOTS slots. Within its slot a record is numbered by
+    the lines before it, and ids of different slots interleave, so no task has
+    to order all files.
+    """
+    slot = F.pmod(F.xxhash64("file_name"), F.lit(ID_SLOTS))
+    before = Window.partitionBy("slot").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = (records.groupBy("file_name").agg(F.max("line_no").alias("lines")).withColumn("slot", slot)
+                    .select("file_name", "slot", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before")))
+    new_id = F.lit(next_id) + (F.col("before") + F.col("line_no")) * ID_SLOTS + F.col("slot")
+    return records.join(files, "file_name").withColumn("new_id", new_id).drop("slot", "before")
+
+
 def upsert_reviews(stored: DataFrame, records: DataFrame, next_id: int) -> DataFrame:
     """Merge records (file_name, line_no and review columns) into stored
     reviews (review_id and review columns; one row per review_id).
 
     Per key, each side keeps its latest row. A record replaces the stored row
     when its unixReviewTime is not null and not older, keeping the stored
-    review_id; a record with a new key is inserted with ids next_id,
-    next_id+1, ... in (file_name, line_no) order. Rows with a null
-    key match nothing and pass through, records among them with new ids.
+    review_id; a record with a new key is inserted with a new id of next_id or
+    more. Rows with a null key match nothing and pass through, records among
+    them with new ids.
     """
-    value_cols = [c for c in REVIEW_COLUMNS]
+    value_cols = list(REVIEW_COLUMNS)
+    records = _with_new_ids(records, next_id)
     s = _latest_per_key(stored.where(_has_key()), ["review_id"], value_cols)
-    r = _latest_per_key(records.where(_has_key()), ["file_name", "line_no"], value_cols)
+    r = _latest_per_key(records.where(_has_key()), ["file_name", "line_no"], [*value_cols, "new_id"])
     s_cols = {c: F.col(f"s.{c}") for c in value_cols}
     r_cols = {c: F.col(f"r.{c}") for c in value_cols}
     j = s.alias("s").join(r.alias("r"), list(KEY), "full_outer")
@@ -51,19 +67,9 @@ def upsert_reviews(stored: DataFrame, records: DataFrame, next_id: int) -> DataF
            & (F.col("s.unixReviewTime").isNull()
               | (F.col("r.unixReviewTime") >= F.col("s.unixReviewTime")))))
     merged = j.select(
-        F.col("s.review_id").alias("review_id"), F.col("r.file_name").alias("_file"),
-        F.col("r.line_no").alias("_line"),
+        F.coalesce("s.review_id", "r.new_id").alias("review_id"),
         *[F.when(take_record, r_cols[c]).otherwise(s_cols[c]).alias(c)
           if c not in KEY else F.col(c) for c in value_cols])
-    kept = merged.where(F.col("review_id").isNotNull())
-    unmatched = records.where(~_has_key()).select(
-        F.lit(None).cast("long").alias("review_id"), F.col("file_name").alias("_file"),
-        F.col("line_no").alias("_line"), *value_cols)
-    new = sequential_index(merged.where(F.col("review_id").isNull()).unionByName(unmatched),
-                           [F.col("_file"), F.floor(F.col("_line") / 4096)],
-                           ["_line"], out="_seq", start=next_id)
-    new = new.withColumn("review_id", F.col("_seq"))
+    unmatched = records.where(~_has_key()).select(F.col("new_id").alias("review_id"), *value_cols)
     passthrough = stored.where(~_has_key()).select("review_id", *value_cols)
-    out_cols = ["review_id", *value_cols]
-    return (kept.select(*out_cols).unionByName(new.select(*out_cols))
-                .unionByName(passthrough))
+    return merged.unionByName(unmatched).unionByName(passthrough)

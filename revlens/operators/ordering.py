@@ -1,9 +1,4 @@
-"""Order-dependent building blocks that stay distributed.
-
-A window without a partition key, or with one hot key, moves every row into
-one task. These helpers split the work into bounded chunks first and then
-combine small per-chunk results.
-"""
+"""Ranking within groups that stays distributed when one group is hot."""
 
 from __future__ import annotations
 
@@ -28,24 +23,3 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list, k: int,
              .where(F.col("_r") <= k).drop("_r", "_sub"))
     w2 = Window.partitionBy(*group_cols).orderBy(*order)
     return pre.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
-
-
-def sequential_index(df: DataFrame, chunk_cols: list, order_cols: list,
-                     out: str = "seq", start: int = 1) -> DataFrame:
-    """Number rows start, start+1, ... in (chunk_cols, order_cols) order.
-
-    chunk_cols must be a coarse prefix of the order (for example a file and
-    a line-number range). Rows are counted per chunk, chunk offsets come from
-    a running sum over the small chunk table, and rows are numbered inside
-    each chunk, so no task holds more than one chunk.
-    """
-    chunk_names = [f"_chunk{i}" for i in range(len(chunk_cols))]
-    keyed = df.select("*", *[c.alias(n) for c, n in zip(chunk_cols, chunk_names)])
-    counts = keyed.groupBy(*chunk_names).agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.orderBy(*chunk_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*chunk_names, F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_off"))
-    w_in = Window.partitionBy(*chunk_names).orderBy(*order_cols)
-    numbered = keyed.withColumn("_pos", F.row_number().over(w_in))
-    return (numbered.join(offsets, chunk_names)
-            .withColumn(out, F.col("_off") + F.col("_pos") + F.lit(start - 1))
-            .drop("_off", "_pos", *chunk_names))

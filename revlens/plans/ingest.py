@@ -45,8 +45,7 @@ def review_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: lines, loaded records, quarantined records by reason, skipped headers and blank lines."""
-    scanned, classified = parse_landed(spark, data_dir)
-    return landed_csv.reject_counts(scanned, classified)
+    return landed_csv.reject_counts(landed_csv.scan_landed_lines(tables.review_lines(spark, data_dir)))
 
 
 def merge_review_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,8 @@ IN_QUOTED_FIELD = 1
 PARSED_SCHEMA = ("file_name STRING, line_no BIGINT, kind STRING, fields ARRAY<STRING>, "
                  "malformed BOOLEAN, n_lines INT, raw STRING")
 
-_CHUNK_SCHEMA = ("file_name STRING, chunk BIGINT, line_no BIGINT, line STRING, "
-                 "kind0 STRING, start0 BIGINT, kind1 STRING, start1 BIGINT, end0 INT, end1 INT")
+_CHUNK_SCHEMA = "file_name STRING, chunk BIGINT, end0 INT, last0 BIGINT, end1 INT, last1 BIGINT"
+_LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, kind STRING, start BIGINT"
 
 
 def _strip_cr(text: str | None) -> str:
@@ -168,32 +168,39 @@ def scan_records(lines, header: str = HEADER):
             yield line_no, kind, None, False, 1, raw
 
 
-def _scan_chunk_both_ways(pdf: pd.DataFrame) -> pd.DataFrame:
+def _chunk_ends(pdf: pd.DataFrame) -> pd.DataFrame:
+    """End state and last record start of a chunk, for both states it may start in."""
     pdf = pdf.sort_values("line_no")
     lines = list(zip(pdf["line_no"].tolist(), pdf["line"].tolist()))
-    lab0, end0 = scan_chunk(lines, AT_RECORD_START)
-    lab1, end1 = scan_chunk(lines, IN_QUOTED_FIELD)
+    row = {"file_name": pdf["file_name"].iloc[0], "chunk": pdf["chunk"].iloc[0]}
+    for state in (AT_RECORD_START, IN_QUOTED_FIELD):
+        labels, row[f"end{state}"] = scan_chunk(lines, state)
+        last = max((start for _, start in labels if start is not None), default=None)
+        row[f"last{state}"] = pd.array([last], dtype="Int64")
+    return pd.DataFrame(row)
+
+
+def _label_lines(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Each line of a chunk with its kind and the line where its record starts."""
+    pdf = pdf.sort_values("line_no")
+    lines = list(zip(pdf["line_no"].tolist(), pdf["line"].tolist()))
+    labels, _ = scan_chunk(lines, int(pdf["start_state"].iloc[0]))
+    carried = pdf["carried_start"].iloc[0]
+    starts = [line_no if kind in ("header", "blank") else carried if start is None else start
+              for (line_no, _), (kind, start) in zip(lines, labels)]
     return pd.DataFrame({
         "file_name": pdf["file_name"].iloc[0],
-        "chunk": pdf["chunk"].iloc[0],
         "line_no": pdf["line_no"].to_numpy(),
-        "line": [_strip_cr(t) for _, t in lines],
-        "kind0": [k for k, _ in lab0],
-        "start0": pd.array([s for _, s in lab0], dtype="Int64"),
-        "kind1": [k for k, _ in lab1],
-        "start1": pd.array([s for _, s in lab1], dtype="Int64"),
-        "end0": end0,
-        "end1": end1,
+        "line": [_strip_cr(text) for _, text in lines],
+        "kind": ["record" if kind == "cont" else kind for kind, _ in labels],
+        "start": [int(start) for start in starts],
     })
 
 
-def _chunk_starts(labelled: DataFrame) -> DataFrame:
+def _chunk_starts(chunks: DataFrame) -> DataFrame:
     """(file_name, chunk, start_state, carried_start): the true quote state
     at each chunk's first line, and the start line of a record that runs
     into the chunk from earlier ones."""
-    chunks = labelled.groupBy("file_name", "chunk").agg(
-        F.max("end0").alias("end0"), F.max("end1").alias("end1"),
-        F.max("start0").alias("last0"), F.max("start1").alias("last1"))
     w_in = Window.partitionBy("file_name").orderBy("chunk")
     w_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
     resets = F.col("end0") == F.col("end1")
@@ -219,37 +226,30 @@ _SPLIT_TYPE = StructType([StructField("fields", ArrayType(StringType())),
 
 @F.pandas_udf(_SPLIT_TYPE)
 def _split_records(texts: pd.Series) -> pd.DataFrame:
-    parsed = [split_record(t) for t in texts]
+    parsed = [(None, False) if t is None else split_record(t) for t in texts]
     return pd.DataFrame({"fields": [f for f, _ in parsed], "malformed": [m for _, m in parsed]})
 
 
 def scan_landed_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """One row per record, header line or blank line of each file:
     file_name, line_no (a record's first line), kind, fields, malformed,
-    n_lines and raw text."""
-    chunked = lines.withColumn("chunk", F.floor((F.col("line_no") - 1) / chunk_lines).cast("long"))
-    labelled = chunked.groupBy("file_name", "chunk").applyInPandas(_scan_chunk_both_ways, _CHUNK_SCHEMA)
-    starts = _chunk_starts(labelled)
-    s0 = F.col("start_state") == AT_RECORD_START
-    resolved = labelled.join(starts, ["file_name", "chunk"]).select(
-        "file_name", "line_no", "line",
-        F.when(s0, F.col("kind0")).otherwise(F.col("kind1")).alias("kind"),
-        F.coalesce(F.when(s0, F.col("start0")).otherwise(F.col("start1")),
-                   F.col("carried_start")).alias("record_start"))
-    skipped = resolved.where(F.col("kind").isin("header", "blank")).select(
-        "file_name", "line_no", "kind", F.lit(None).cast("array<string>").alias("fields"),
-        F.lit(False).alias("malformed"), F.lit(1).alias("n_lines"), F.col("line").alias("raw"))
-    parts = (resolved.where(F.col("kind").isin("record", "cont"))
-             .groupBy("file_name", F.col("record_start").alias("line_no"))
-             .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts")))
-    records = parts.select(
-        "file_name", "line_no", F.lit("record").alias("kind"),
-        F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("raw"),
-        F.size("parts").alias("n_lines"))
-    records = records.withColumn("p", _split_records("raw")).select(
-        "file_name", "line_no", "kind", F.col("p.fields").alias("fields"),
-        F.col("p.malformed").alias("malformed"), "n_lines", "raw")
-    return records.unionByName(skipped)
+    n_lines and raw text.
+
+    Lines are scanned twice: first for the state at each chunk's end, then, with
+    the true state at its start, for the records."""
+    chunked = lines.select("file_name", "line_no", "line",
+                           F.floor((F.col("line_no") - 1) / chunk_lines).cast("long").alias("chunk"))
+    chunks = chunked.groupBy("file_name", "chunk").applyInPandas(_chunk_ends, _CHUNK_SCHEMA)
+    labelled = (chunked.join(_chunk_starts(chunks), ["file_name", "chunk"])
+                       .groupBy("file_name", "chunk").applyInPandas(_label_lines, _LINE_SCHEMA))
+    parts = labelled.groupBy("file_name", "start", "kind").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    whole = parts.select(
+        "file_name", F.col("start").alias("line_no"), "kind", F.size("parts").alias("n_lines"),
+        F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("raw"))
+    split = _split_records(F.when(F.col("kind") == "record", F.col("raw")))
+    return whole.withColumn("p", split).select(
+        "file_name", "line_no", "kind", "p.fields", "p.malformed", "n_lines", "raw")
 
 
 def _field(i: int) -> Column:
@@ -265,10 +265,13 @@ def classify_records(scanned: DataFrame) -> DataFrame:
     """Records with their typed review columns and a quarantine reason
     (null when the record loads). A record with several faults gets the first
     of: bad_field_count, bad_rating, bad_epoch."""
-    recs = scanned.where(F.col("kind") == "record")
-    named = recs.select("file_name", "line_no", "raw", "malformed",
-                        F.size("fields").alias("n_fields"),
-                        *[_field(i).alias(c) for i, c in enumerate(REVIEW_COLUMNS)])
+    return _with_reason(scanned.where(F.col("kind") == "record"))
+
+
+def _with_reason(scanned: DataFrame) -> DataFrame:
+    named = scanned.select("file_name", "line_no", "raw", "malformed", "kind", "n_lines",
+                           F.size("fields").alias("n_fields"),
+                           *[_field(i).alias(c) for i, c in enumerate(REVIEW_COLUMNS)])
     reason = (F.when(F.col("malformed") | (F.col("n_fields") != len(REVIEW_COLUMNS)), "bad_field_count")
                .when(~_int_ok(F.col("overall"), "int"), "bad_rating")
                .when(~_int_ok(F.col("unixReviewTime"), "bigint"), "bad_epoch"))
@@ -290,23 +293,14 @@ def quarantined_records(classified: DataFrame) -> DataFrame:
         "file_name", "line_no", "reason", F.col("raw").alias("record"))
 
 
-def reject_counts(scanned: DataFrame, classified: DataFrame) -> DataFrame:
+def reject_counts(scanned: DataFrame) -> DataFrame:
     """Per file: physical lines, loaded records, quarantined records by reason,
     skipped headers and blank lines."""
-    k = F.col("kind")
-    per_kind = scanned.groupBy("file_name").agg(
+    kind, reason = F.col("kind"), F.col("reason")
+    rejected = [F.count_if((kind == "record") & (reason == r)).alias(r)
+                for r in ("bad_field_count", "bad_rating", "bad_epoch")]
+    return _with_reason(scanned).groupBy("file_name").agg(
         F.sum("n_lines").cast("long").alias("lines"),
-        F.count_if(k == "header").alias("headers_skipped"),
-        F.count_if(k == "blank").alias("blank_lines"))
-    r = F.col("reason")
-    per_reason = classified.groupBy("file_name").agg(
-        F.count_if(r.isNull()).alias("records_ok"),
-        F.count_if(r == "bad_field_count").alias("bad_field_count"),
-        F.count_if(r == "bad_rating").alias("bad_rating"),
-        F.count_if(r == "bad_epoch").alias("bad_epoch"))
-    out = per_kind.join(per_reason, "file_name", "left")
-    zero = F.lit(0).cast("long")
-    return out.select("file_name", "lines",
-                      *[F.coalesce(c, zero).alias(c) for c in
-                        ("records_ok", "bad_field_count", "bad_rating", "bad_epoch")],
-                      "headers_skipped", "blank_lines")
+        F.count_if((kind == "record") & reason.isNull()).alias("records_ok"), *rejected,
+        F.count_if(kind == "header").alias("headers_skipped"),
+        F.count_if(kind == "blank").alias("blank_lines"))

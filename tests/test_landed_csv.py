@@ -62,7 +62,7 @@ def test_classification_and_reject_counts(spark):
     loaded = {r.line_no: r for r in landed_csv.loaded_records(classified).collect()}
     assert loaded[9].asin is None and loaded[9].overall is None and loaded[9].unixReviewTime is None
     assert loaded[10].overall == -1 and loaded[10].unixReviewTime == -5
-    counts = {r.file_name: r for r in landed_csv.reject_counts(scanned, classified).collect()}
+    counts = {r.file_name: r for r in landed_csv.reject_counts(scanned).collect()}
     a = counts["landing/a.csv"]
     assert (a.lines, a.records_ok, a.bad_field_count, a.bad_rating, a.bad_epoch,
             a.headers_skipped, a.blank_lines) == (10, 3, 2, 2, 1, 1, 1)
@@ -108,9 +108,11 @@ def test_upsert_rules_and_rerun(spark):
     ])
     merged = merge.upsert_reviews(stored, records, next_id=100)
     got = {r.review_id: (r.asin, r.reviewText) for r in merged.collect()}
-    assert got == {1: ("B1", "edited"), 3: ("B2", "kept"), 4: (None, "no product"),
-                   5: ("B5", "now dated"), 100: ("B9", "new one"), 101: ("B8", "new two"),
-                   102: (None, "unmatched")}
+    assert merged.count() == len(got) == 7
+    assert {i: row for i, row in got.items() if i < 100} == {
+        1: ("B1", "edited"), 3: ("B2", "kept"), 4: (None, "no product"), 5: ("B5", "now dated")}
+    assert {row for i, row in got.items() if i >= 100} == {
+        ("B9", "new one"), ("B8", "new two"), (None, "unmatched")}
     again = merge.upsert_reviews(merged, records.where("asin is not null"), next_id=1000)
     assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
 

@@ -30,13 +30,3 @@ def test_top_k_per_group_matches_sort(spark):
         items = sorted(((r.n, r.term) for r in df.where(F.col("g") == g).collect()), key=lambda x: (-x[0], x[1]))
         want += [(g, i + 1, t) for i, (_, t) in enumerate(items[:5])]
     assert got == sorted(want)
-
-
-def test_sequential_index_is_dense_and_ordered(spark):
-    rows = [(f"f{f}", ln) for f in range(3) for ln in range(1, 50, 3)]
-    random.Random(1).shuffle(rows)
-    df = spark.createDataFrame(rows, "file string, line long")
-    out = ordering.sequential_index(df, [F.col("file"), F.floor(F.col("line") / 8)], ["line"], start=100)
-    got = sorted((r.seq, r.file, r.line) for r in out.collect())
-    assert [g[0] for g in got] == list(range(100, 100 + len(rows)))
-    assert [(g[1], g[2]) for g in got] == sorted((f, ln) for f, ln in rows)
