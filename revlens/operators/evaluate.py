@@ -13,11 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PREFERRED_MODEL = "logistic_regression"
-# Score ranges for the exact AUC: each range is one window task. At least
-# 200, and about one per million scored rows beyond that (see bins_for_rows).
-EXACT_AUC_BINS = 200
-MAX_AUC_BINS = 100_000
-ROWS_PER_BIN = 1_000_000
+# Score ranges for the exact AUC: each range is one window group.
+EXACT_AUC_BINS = 4096
 # Edges are looked up in two steps, a block of this many at a time.
 EDGE_BLOCK = 128
 # Points of the reduced ROC curve of the approximate AUC.
@@ -131,11 +128,6 @@ def classification_report(scores: DataFrame) -> DataFrame:
     return c.select("model", F.inline(rows))
 
 
-def bins_for_rows(n_rows: int) -> int:
-    """Number of exact-AUC score ranges for a table of n_rows scored rows."""
-    return max(EXACT_AUC_BINS, min(MAX_AUC_BINS, n_rows // ROWS_PER_BIN))
-
-
 def block_ends(edges: str) -> "F.Column":
     """The last edge of each block of EDGE_BLOCK ascending edges."""
     return F.filter(F.col(edges), lambda x, i: (i + 1) % EDGE_BLOCK == 0)

@@ -105,31 +105,31 @@ def non_empty(c) -> F.Column:
     return F.explode(F.filter(F.array(c), lambda x: x != ""))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy per-row work (text
-    cleaning) when the input would keep at most a quarter of the cluster's
-    task slots busy, as a small input in one or two files does. Larger
-    inputs already split into enough partitions and are left as they are,
-    so they pay no extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= slots:
-        return df.repartition(slots)
-    return df
-
-
 def documents(reviews: DataFrame, keep=()) -> DataFrame:
     """Usable reviews whose cleaned text is not empty, with their label:
     the rows that features and models use (review_id, sentiment_label,
-    cleanedText and any `keep` columns)."""
-    usable = spread(drop_neutral(drop_incomplete(reviews)))
-    rows = usable.select("review_id", sentiment_label().alias("sentiment_label"), *keep,
-                         non_empty(clean_text(full_review())).alias("cleanedText"))
-    return rows.distinct()
+    cleanedText and any `keep` columns).
+
+    Copies are dropped before the text is cleaned, so each text is cleaned once
+    and the shuffle spreads the work."""
+    columns = dict.fromkeys(["overall", "summary", "reviewText", *keep])
+    return usable_reviews(reviews, list(columns)).select(
+        "review_id", sentiment_label().alias("sentiment_label"), *keep,
+        non_empty(clean_text(full_review())).alias("cleanedText"))
+
+
+def day_of(df: DataFrame, column: str) -> F.Column:
+    """A column's date, by its type: text is parsed as a review date, numbers are
+    epoch seconds, dates and timestamps stay as they are."""
+    kind = dict(df.dtypes)[column]
+    if kind == "string":
+        return parse_review_time(column)
+    return F.to_date(column) if kind.startswith(("date", "timestamp")) else epoch_to_date(column)
 
 
 def review_dates(reviews: DataFrame) -> DataFrame:
     """Per distinct review: UTC date, its month, and the parsed text date."""
-    d = epoch_to_date("unixReviewTime")
+    d = day_of(reviews, "unixReviewTime")
     return distinct_records(reviews, ["unixReviewTime", "reviewTime"]).select(
         "review_id", d.alias("review_date"), month_start(d).alias("review_month"),
-        parse_review_time("reviewTime").alias("text_date"))
+        day_of(reviews, "reviewTime").alias("text_date"))

@@ -77,9 +77,8 @@ def review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned combined text of each usable review (never null)."""
-    df = prepare.spread(prepare.drop_neutral(prepare.drop_incomplete(tables.reviews(spark, data_dir))))
-    cleaned = df.select("review_id", clean_text(prepare.full_review()).alias("cleanedText"))
-    return cleaned.distinct()
+    df = prepare.usable_reviews(tables.reviews(spark, data_dir), ["summary", "reviewText"])
+    return df.select("review_id", clean_text(prepare.full_review()).alias("cleanedText"))
 
 
 def cleanable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from the raw table down to the training and test rows."""
     reviews = tables.reviews(spark, data_dir).select(
         "review_id", "overall", "reviewText", "summary")
-    return quality.cleaning_funnel(prepare.spread(reviews))
+    return quality.cleaning_funnel(reviews)
 
 
 # Expected-result SQL (DuckDB) for tests: what each job returns, over the raw tables.

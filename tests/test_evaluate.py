@@ -120,9 +120,3 @@ def test_two_step_edge_lookup_counts_edges_below(spark):
     df = df.withColumn("ends", block_ends("edges"))
     got = [r.k for r in df.select(_edges_below("edges", "ends", F.col("score")).alias("k")).collect()]
     assert got == [sum(e < p for e in edges) for p in probes]
-
-
-def test_bins_grow_with_rows():
-    assert evaluate.bins_for_rows(0) == 200
-    assert evaluate.bins_for_rows(5 * 10 ** 9) == 5000
-    assert evaluate.bins_for_rows(10 ** 13) == evaluate.MAX_AUC_BINS

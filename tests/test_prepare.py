@@ -74,3 +74,10 @@ def test_round_half_even(spark):
     got = [r.r for r in df.select(round_half_even("x", 3).alias("r")).collect()]
     assert got[:2] == [0.062, 0.064] and got[3] is None
     assert df.select(round_half_even("x", 0).alias("r")).collect()[2].r == 2.0
+
+
+def test_day_of_follows_the_column_type(spark):
+    df = spark.createDataFrame([("02 7, 2013", 1360195200)], "text string, seconds long").withColumn(
+        "day", F.to_date(F.lit("2013-02-07"))).withColumn("moment", F.col("day").cast("timestamp"))
+    days = df.select(*[prepare.day_of(df, c).alias(c) for c in df.columns]).first()
+    assert {str(d) for d in days} == {"2013-02-07"}
