@@ -69,14 +69,18 @@ def train(docs: DataFrame, labels: DataFrame, label: str, learn, most: int = MOS
 
     rows = lists.select("positive", known("words").alias("known")).toPandas()
     kind = rows["positive"].to_numpy(int)
-    has = np.zeros((len(rows), len(candidates)), bool)
-    for i, at in enumerate(rows["known"]):
-        has[i, np.asarray(at, int)] = True
+    row = np.repeat(np.arange(len(rows)), rows["known"].map(len).to_numpy(int))
+    word = np.concatenate([np.zeros(0, np.int32), *rows.pop("known")])
     n_p, n_u = max(1, (kind == 1).sum()), max(1, (kind == 0).sum())
-    in_p, in_u = (has[kind == 1].sum(0) + 0.5) / (n_p + 1), (has[kind == 0].sum(0) + 0.5) / (n_u + 1)
+    in_p, in_u = [(np.bincount(word[kind[row] == k], minlength=len(candidates)) + 0.5) / (n + 1)
+                  for k, n in ((1, n_p), (0, n_u))]
     score = in_p * np.log(in_p / in_u) + (1 - in_p) * np.log((1 - in_p) / (1 - in_u))
     best = np.sort(np.argsort(-np.where(in_p > in_u, score, 0), kind="stable")[:words])
-    x = has[:, best].astype(np.float32)
+    column = np.full(len(candidates), -1)
+    column[best] = np.arange(len(best))
+    hit = column[word] >= 0
+    x = np.zeros((len(rows), len(best)), np.float32)
+    x[row[hit], column[word[hit]]] = 1
     return candidates[best], pu_learning.fit(x[kind == 1], x[kind == 0], sample.prior, THRESHOLD)
 
 
