@@ -70,7 +70,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str, learn, most: int = MOS
     rows = lists.select("positive", known("words").alias("known")).toPandas()
     kind = rows["positive"].to_numpy(int)
     row = np.repeat(np.arange(len(rows)), rows["known"].map(len).to_numpy(int))
-    word = np.concatenate([np.zeros(0, np.int32), *rows.pop("known")])
+    word = np.concatenate([np.zeros(0), *rows.pop("known")]).astype(np.int32)
     n_p, n_u = max(1, (kind == 1).sum()), max(1, (kind == 0).sum())
     in_p, in_u = [(np.bincount(word[kind[row] == k], minlength=len(candidates)) + 0.5) / (n + 1)
                   for k, n in ((1, n_p), (0, n_u))]
