@@ -5,8 +5,8 @@
    bucket, and what links forms the first groups.
 2. The token-group matrix has, for each group, the union of its members'
    shingles, folded into a fixed number of bits. A document can only be similar
-   to a member if the group's union has at least three quarters of its shingles,
-   so groups below that bound stay closed.
+   to a member if the group's union has enough of its shingles, so groups below
+   that bound stay closed.
 3. In the groups that open, a bound on the difference of two sets leaves few
    pairs, whose shingles are then compared.
 
@@ -160,11 +160,13 @@ def link_similar(docs: DataFrame) -> DataFrame:
     query = member.join(matrix.select("key", "component", "size"), ["key", "component"]).alias("q")
     group = matrix.alias("g")
     outside = _bits([F.col("q.bits")[i].bitwiseAND(F.bitwise_not(F.col("g.union")[i])) for i in range(FOLDED)])
+    # A similar member shares at least PERCENT / (100 + PERCENT) of both sizes together.
+    least_percent = F.greatest(100 * F.col("g.least_n"), PERCENT * F.col("q.n"))
     opened = query.join(group, (F.col("q.key") == F.col("g.key"))
                         & (F.struct("q.size", "q.component") < F.struct("g.size", "g.component"))
                         & (100 * F.col("g.most_n") >= PERCENT * F.col("q.n"))
                         & (100 * F.col("q.n") >= PERCENT * F.col("g.least_n"))
-                        & (100 * outside <= (100 - PERCENT) * F.col("q.n")))
+                        & (100 * (100 + PERCENT) * outside <= 10_000 * F.col("q.n") - PERCENT * least_percent))
     opened = opened.select("q.node", "q.n", "q.odd", F.col("g.component").alias("component")).distinct().alias("o")
     inside = member.select("component", "node", "n", "odd").distinct().alias("m")
     differ = _bits([F.col("o.odd")[i].bitwiseXOR(F.col("m.odd")[i]) for i in range(FOLDED)])
