@@ -165,6 +165,20 @@ def test_repeated_lines(spark, docs, rows, none):
     assert repeated_lines.drop_repeated_lines(none).count() == 0
 
 
+def test_edited_lines_of_all_lengths(spark):
+    """Made-up lines of 5 to 200 words, each with an edited copy in a later document."""
+    pick = random.Random(9)
+    texts = []
+    for i, n in enumerate([5, 6, 8, 10, 15, 20, 35, 50, 100, 200] * 5):
+        words = ["".join(pick.choices("abcdefgh", k=8)) for _ in range(n)]
+        texts.append((i, " ".join(words)))
+        for at in pick.sample(range(n), max(1, n // 12)):
+            words[at] = words[at][:4] + "zzzz"
+        texts.append((100 + i, " ".join(words)))
+    found = repeated_lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.dropped} == {100 + i for i in range(50)}
+
+
 @pytest.mark.parametrize("job, label, folds, held, least", [
     (toxicity.toxic_documents, "toxic", 3, 1, 0.9), (text_quality.document_quality, "quality", 4, 2, 0.93)])
 def test_held_out_accuracy(spark, data_root, job, label, folds, held, least):
