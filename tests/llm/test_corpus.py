@@ -156,10 +156,10 @@ def test_licenses(spark, none):
 
 def test_repeated_lines(spark, docs, rows, none):
     line = " ".join(f"word{i}" for i in range(60))
-    texts = [(2, f"{line}\nshort\nshort"), (1, line.upper()), (3, line.replace("word7 ", "word7, ") + "\nkeep"), (4, None)]
+    texts = [(2, f"{line}\nshort\n\n Short\n \n"), (1, line.upper()), (3, line.replace("word7 ", "word7, ") + "\nkeep"), (4, None)]
     found = repeated_lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     got = {r.doc_id: r.text for r in found}
-    assert got[1] == line.upper() and got[2] == "short\nshort" and got[4] is None
+    assert got[1] == line.upper() and got[2] == "short\n\n \n" and got[4] is None
     whole = repeated_lines.drop_repeated_lines(docs)
     assert whole.columns == [*docs.columns, "dropped"] and whole.count() == len(rows)
     assert repeated_lines.drop_repeated_lines(none).count() == 0
