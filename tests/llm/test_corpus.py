@@ -179,6 +179,20 @@ def test_edited_lines_of_all_lengths(spark):
     assert {r.doc_id for r in found if r.dropped} == {100 + i for i in range(50)}
 
 
+def test_edited_long_lines(spark):
+    """Made-up lines with more than 200 edits: few for their length, and too many."""
+    pick = random.Random(4)
+    words = ["".join(pick.choices("abcdefgh", k=pick.randint(3, 12))) for _ in range(7000)]
+    few, many = list(words), list(words[:800])
+    for at in pick.sample(range(7000), 100):
+        few[at] = "changed"
+    for at in pick.sample(range(800), 200):
+        many[at] = "changed"
+    texts = [(1, " ".join(words)), (2, " ".join(few)), (3, " ".join(words[:800])), (4, " ".join(many))]
+    found = repeated_lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.dropped} == {2}
+
+
 @pytest.mark.parametrize("job, label, folds, held, least", [
     (toxicity.toxic_documents, "toxic", 3, 1, 0.9), (text_quality.document_quality, "quality", 4, 2, 0.93)])
 def test_held_out_accuracy(spark, data_root, job, label, folds, held, least):
