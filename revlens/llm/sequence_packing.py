@@ -26,6 +26,8 @@ from revlens.llm.frames import documents, ranked, written
 
 SEQUENCE_TOKENS = 2048
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Has an id of its own, also where it stands in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -102,18 +104,18 @@ def cut_into_pieces(docs: DataFrame, ranks_file: bytes, end_id: int = 0,
 
     A document is its text's token ids and end_id. One of more than `most` ids
     is cut into pieces of that length, of which the first may be shorter.
-    Special tokens' names in a text are ordinary text. A null text counts as empty.
+    A special token's name in a text is that token. A null text counts as empty.
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                     special_tokens={})
+                                     special_tokens=SPECIAL_TOKENS)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 cuts = [0, *range(len(ids) % most or most, len(ids) + 1, most)]
                 rows += [(doc_id, i, a, b - a, crc32(ids[a:b].tobytes()))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:] if len(ids) >= most

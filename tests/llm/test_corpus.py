@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from revlens.llm import (curve_shards, decontamination, exact_copies, language_mixture, license_scan,
@@ -119,6 +120,15 @@ def test_packing_round_trip(docs, rows, none):
     assert sequence_packing.pack(sequence_packing.cut_into_pieces(none, sequence_packing.read_ranks())).count() == 0
 
 
+def test_special_tokens_in_texts(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>\n  y", "a <|endoftext| > b", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in sequence_packing.cut_into_pieces(docs, sequence_packing.read_ranks()).collect():
+        ids = np.array([*tokenizer.encode(texts[r.doc_id]).ids, 0], "<u4")
+        assert (r.length, r.ids_crc32) == (len(ids), crc32(ids.tobytes()))
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_packing_keeps_every_capacity(rule):
     capacity = sequence_packing.Capacity(100, 5, 6000)
