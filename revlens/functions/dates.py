@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 
 # reviewTime is written as 'MM d, yyyy', with or without a leading zero.
-REVIEW_TIME_SHAPE = r"^[0-9]{1,2} [0-9]{1,2}, [0-9]{4}$"
+REVIEW_TIME_SHAPE = r"^[0-9]{1,2} [0-9]{1,2}, [0-9]{4}\z"
 REVIEW_TIME_FORMAT = "M d, yyyy"
 
 

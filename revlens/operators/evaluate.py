@@ -3,8 +3,9 @@
 A scored table has one row per model and review: model, review_id,
 sentiment_label (0/1), rawPrediction and probability (two-element arrays for
 class 0 and class 1) and prediction (0.0/1.0). Every count-based metric comes
-from one grouped aggregate per model; AUC comes from distinct scores, split
-into score ranges so that no task has to see every score of a model.
+from one grouped aggregate per model. AUC and thresholds come from running
+counts over distinct scores, sorted in ranges so that no task has to see every
+score of a model.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.sources.storage import stored
+
 PREFERRED_MODEL = "logistic_regression"
-# Score ranges for the exact AUC: each range is one window group.
-EXACT_AUC_BINS = 4096
 # Edges are looked up in two steps, a block of this many at a time.
 EDGE_BLOCK = 128
 # Points of the reduced ROC curve of the approximate AUC.
@@ -167,25 +168,41 @@ def _score_bins(scores: DataFrame, score_col: str, n_bins: int) -> DataFrame:
              .drop("edges", "ends"))
 
 
-def auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int = EXACT_AUC_BINS) -> DataFrame:
+def running_counts(scores: DataFrame, score_col: str = "score", n_ranges: int | None = None) -> DataFrame:
+    """Per model and distinct score: its rows by label (pos, neg), and how many
+    rows of each label score lower (pos_below, neg_below).
+
+    Scores are collapsed to distinct values, so a score shared by a third of
+    all rows is one row, then sorted in ranges. Counts run inside each range,
+    and the totals of the ranges before it are added.
+    """
+    y = _label()
+    distinct = (scores.groupBy("model", F.col(score_col).alias("score"))
+                      .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
+    order = ["model", "score"]
+    ranges = distinct.repartitionByRange(n_ranges, *order) if n_ranges else distinct.repartitionByRange(*order)
+    rows = stored(ranges.withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy("model").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy("model", "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0))
+    offsets = (rows.groupBy("model", "range").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+                   .select("model", "range", before("p", earlier).alias("p"), before("n", earlier).alias("n")))
+    inside = rows.select("*", before("pos", lower).alias("pos_below"), before("neg", lower).alias("neg_below"))
+    return inside.join(offsets, ["model", "range"]).select(
+        "model", "score", "pos", "neg", (F.col("pos_below") + F.col("p")).alias("pos_below"),
+        (F.col("neg_below") + F.col("n")).alias("neg_below"))
+
+
+def auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int | None = None) -> DataFrame:
     """Exact AUC per model: the chance that a random positive row outscores a
     random negative one, ties counting one half; null when a class is absent.
 
-    Columns: model, n_positive, n_negative, auc.
+    Scores are sorted in n_bins ranges (the session's number of shuffle
+    partitions if not given). Columns: model, n_positive, n_negative, auc.
     """
-    b = _score_bins(scores, score_col, n_bins)
-    per_bin = b.groupBy("model", "bin").agg(F.sum("neg").alias("bin_neg"))
-    w_bins = Window.partitionBy("model").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bin.select("model", "bin",
-                             F.coalesce(F.sum("bin_neg").over(w_bins), F.lit(0)).alias("neg_before_bin"))
-    w_in = Window.partitionBy("model", "bin").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = b.withColumn("neg_below", F.coalesce(F.sum("neg").over(w_in), F.lit(0)))
-    contrib = ranked.join(F.broadcast(offsets), ["model", "bin"]).select(
-        "model", "pos", "neg",
-        (F.col("pos") * (F.col("neg_before_bin") + F.col("neg_below") + F.col("neg") / 2.0)).alias("c"))
-    agg = contrib.groupBy("model").agg(F.sum("pos").alias("n_positive"),
-                                       F.sum("neg").alias("n_negative"),
-                                       F.sum("c").alias("wins"))
+    wins = F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)
+    agg = running_counts(scores, score_col, n_bins).groupBy("model").agg(
+        F.sum("pos").alias("n_positive"), F.sum("neg").alias("n_negative"), F.sum(wins).alias("wins"))
     return agg.select(
         "model", F.col("n_positive").cast("long"), F.col("n_negative").cast("long"),
         F.when((F.col("n_positive") == 0) | (F.col("n_negative") == 0), F.lit(None).cast("double"))
@@ -193,6 +210,36 @@ def auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int = EXACT_AUC
          .alias("auc"))
 
 
+def best_threshold(scores: DataFrame, score_col: str = "score", default: float = 0.5) -> DataFrame:
+    """Per model, the threshold that best separates both classes.
+
+    A row is predicted 1 when its score is at least the threshold. Balanced
+    accuracy is the mean of both classes' recall. All distinct scores are
+    candidates; balanced accuracies are compared as whole numbers (recalls
+    over a common denominator), so ties are exact and go to the greatest
+    threshold. default_balanced_accuracy is for rows above `default`. Scores
+    that are null or NaN are left out. If a class is absent, all but model are null.
+    """
+    score = F.col(score_col)
+    c = running_counts(scores.where(score.isNotNull() & ~F.isnan(score)), score_col)
+    totals = c.groupBy("model").agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
+                                    F.sum(F.when(F.col("score") > default, F.col("pos")).otherwise(0)).alias("d_pos"),
+                                    F.sum(F.when(F.col("score") <= default, F.col("neg")).otherwise(0)).alias("d_neg"))
+    whole = lambda column: F.col(column).cast("decimal(19,0)")
+    right_pos = F.col("n_pos") - F.col("pos_below")
+    merit = F.col("neg_below").cast("decimal(19,0)") * whole("n_pos") + right_pos.cast("decimal(19,0)") * whole("n_neg")
+    best = c.join(totals, "model").groupBy("model", "n_pos", "n_neg", "d_pos", "d_neg").agg(
+        F.max(F.struct(merit.alias("merit"), "score", F.col("neg_below").alias("right_neg"),
+                       right_pos.alias("right_pos"))).alias("b"))
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
+    share = lambda right, n: F.when(both, F.col(right) / F.col(n))
+    negative, positive = share("b.right_neg", "n_neg"), share("b.right_pos", "n_pos")
+    return best.select("model", F.when(both, F.col("b.score")).alias("threshold"),
+                       ((negative + positive) / 2).alias("balanced_accuracy"),
+                       negative.alias("recall_negative"), positive.alias("recall_positive"),
+                       ((share("d_neg", "n_neg") + share("d_pos", "n_pos")) / 2).alias("default_balanced_accuracy"))
+
+
 def approx_auc_roc(scores: DataFrame, score_col: str = "score", n_bins: int = AUC_BINS) -> DataFrame:
     """AUC from an ROC curve reduced to at most n_bins points: distinct scores
     are merged into score ranges and pairs inside one range count one half.
@@ -233,7 +280,7 @@ def best_model_rows(scores: DataFrame, best: DataFrame) -> DataFrame:
                        "model", "left_semi")
 
 
-def model_comparison(scores: DataFrame, n_bins: int = EXACT_AUC_BINS) -> DataFrame:
+def model_comparison(scores: DataFrame, n_bins: int | None = None) -> DataFrame:
     """accuracy, weighted F1, precision, recall and exact AUC per model."""
     m = metrics(scores)
     a = auc_roc(class_score(scores), n_bins=n_bins).select("model", "auc")

@@ -155,26 +155,31 @@ def feature_model(terms: list[str], idf: list[float], text: str = "cleanedText",
     ])
 
 
+def fit_on_counts(per_doc: DataFrame, n_docs: int, vocab_size: int = VOCAB_SIZE,
+                  min_doc_freq: int = MIN_DOC_FREQ) -> tuple[PipelineModel, DataFrame]:
+    """Fit vocabulary and IDF on the term counts of n_docs documents.
+
+    Returns the feature model and the vocabulary with its weights. The
+    vocabulary (at most vocab_size rows) is the only thing collected.
+    """
+    rows = vocabulary(per_doc, vocab_size, min_doc_freq).select("term_index", "term", "doc_freq").collect()
+    rows.sort(key=lambda r: r.term_index)
+    idf = [math.log((n_docs + 1.0) / (r.doc_freq + 1.0)) for r in rows]
+    vocab = per_doc.sparkSession.createDataFrame(
+        [(r.term_index, r.term, int(r.doc_freq), w) for r, w in zip(rows, idf)],
+        "term_index INT, term STRING, doc_freq BIGINT, idf DOUBLE")
+    return feature_model([r.term for r in rows], idf), vocab
+
+
 def fit_feature_model(docs: DataFrame, vocab_size: int = VOCAB_SIZE,
                       min_doc_freq: int = MIN_DOC_FREQ, id_col: str = "review_id"):
     """Fit vocabulary and IDF on `docs` (id, cleanedText).
 
     Returns (PipelineModel, vocabulary DataFrame with idf, number of docs).
-    The vocabulary (at most vocab_size rows) is the only thing collected.
     """
-    per_doc = term_counts(filtered_words(docs), id_col)
     n_docs = docs.count()
-    vocab = vocabulary(per_doc, vocab_size, min_doc_freq)
-    rows = vocab.select("term_index", "term", "doc_freq").collect()
-    rows.sort(key=lambda r: r.term_index)
-    terms = [r.term for r in rows]
-    idf = [math.log((n_docs + 1.0) / (r.doc_freq + 1.0)) for r in rows]
-    model = feature_model(terms, idf)
-    spark = docs.sparkSession
-    vocab_df = spark.createDataFrame(
-        [(r.term_index, r.term, int(r.doc_freq), w) for r, w in zip(rows, idf)],
-        "term_index INT, term STRING, doc_freq BIGINT, idf DOUBLE")
-    return model, vocab_df, n_docs
+    model, vocab = fit_on_counts(term_counts(filtered_words(docs), id_col), n_docs, vocab_size, min_doc_freq)
+    return model, vocab, n_docs
 
 
 def vocabulary_of(model: PipelineModel) -> list[str]:

@@ -12,14 +12,17 @@ from revlens.functions.text import clean_text
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
+# Fits that run at the same time.
+MOST_FITS = 4
 
 
 def logistic_regression(max_iter: int = 100, label: str = "sentiment_label",
-                        features: str = "features") -> LogisticRegression:
-    """Binary logistic regression: intercept, standardised features, no
-    regularisation, no class weights, tolerance 1e-6, threshold 0.5."""
+                        features: str = "features", reg_param: float = 0.0) -> LogisticRegression:
+    """Binary logistic regression: intercept, standardised features, L2
+    regularisation of strength reg_param (none by default), no class weights,
+    tolerance 1e-6, threshold 0.5."""
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter,
-                              regParam=0.0, elasticNetParam=0.0, tol=1e-6,
+                              regParam=reg_param, elasticNetParam=0.0, tol=1e-6,
                               fitIntercept=True, standardization=True, threshold=0.5)
 
 
@@ -31,16 +34,17 @@ def random_forest(num_trees: int = 50, seed: int = 42, label: str = "sentiment_l
                                   bootstrap=True, featureSubsetStrategy="sqrt")
 
 
-def fit_together(estimators, rows: DataFrame) -> list:
-    """Fit independent estimators on the same rows concurrently.
+def fit_together(estimators, rows) -> list:
+    """Fit independent estimators concurrently, on the same rows or each on its own (a list).
 
     Each fit submits its own Spark jobs from its own thread (as MLlib's
     CrossValidator does with `parallelism`), so the many small jobs of the
     logistic-regression iterations overlap with the forest's work.
     """
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
-        futures = [pool.submit(e.fit, rows) for e in estimators]
+    each = rows if isinstance(rows, list) else [rows] * len(estimators)
+    with ThreadPoolExecutor(max_workers=min(len(estimators), MOST_FITS)) as pool:
+        futures = [pool.submit(e.fit, own) for e, own in zip(estimators, each)]
         return [f.result() for f in futures]
 
 
@@ -78,3 +82,12 @@ def score_text(texts: DataFrame, feature_model: PipelineModel, classifier: Pipel
     return scored.select(*keep, "cleanedText",
                          F.when(p == 1, "Positive").otherwise("Negative").alias("sentiment"),
                          conf.alias("confidence"), p.alias("prediction"))
+
+
+def term_weights(model, vocabulary: DataFrame) -> DataFrame:
+    """(term_index, term, weight): what a logistic regression's class-1 raw score
+    gains when a term's feature value rises by 1. The vocabulary's size bounds the table."""
+    spark = vocabulary.sparkSession
+    weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(model.coefficients.toArray())],
+                                    "term_index INT, weight DOUBLE")
+    return vocabulary.select("term_index", "term").join(F.broadcast(weights), "term_index")

@@ -119,12 +119,38 @@ def documents(reviews: DataFrame, keep=()) -> DataFrame:
 
 
 def day_of(df: DataFrame, column: str) -> F.Column:
-    """A column's date, by its type: text is parsed as a review date, numbers are
-    epoch seconds, dates and timestamps stay as they are."""
+    """A column's UTC date, by its type: text is parsed as a review date, numbers are
+    epoch seconds, and dates and timestamps give theirs, whatever the session time zone."""
     kind = dict(df.dtypes)[column]
     if kind == "string":
         return parse_review_time(column)
-    return F.to_date(column) if kind.startswith(("date", "timestamp")) else epoch_to_date(column)
+    if kind == "timestamp":
+        return epoch_to_date(F.unix_seconds(column))
+    return F.to_date(column) if kind in ("date", "timestamp_ntz") else epoch_to_date(column)
+
+
+def date_profile(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """How well date columns of several tables can be read, one row for each (name, table, column).
+
+    n_rows, n_missing (nulls), n_unreadable (values that are no date of the
+    years 1 to 9999), n_dates (distinct dates), first_date and last_date.
+    """
+    first, last = F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")
+    read = None
+    for name, df, column in columns:
+        day = day_of(df, column)
+        values = df.select(F.lit(name).alias("column_name"), F.col(column).isNull().alias("missing"),
+                           F.when(day.between(first, last), day).alias("day"))
+        read = values if read is None else read.union(values)
+    days = read.groupBy("column_name", "missing", "day").agg(F.count(F.lit(1)).alias("n"))
+    missing, day = F.col("missing"), F.col("day")
+    count = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
+    found = days.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), count(missing).alias("n_missing"),
+        count(~missing & day.isNull()).alias("n_unreadable"), F.count("day").alias("n_dates"),
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+    names = df.sparkSession.createDataFrame([(name,) for name, _, _ in columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0, ["n_rows", "n_missing", "n_unreadable", "n_dates"])
 
 
 def review_dates(reviews: DataFrame) -> DataFrame:

@@ -47,6 +47,13 @@ def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.auc_roc(scores(spark, data_dir, ("sentiment_label", "score")))
 
 
+def choose_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the probability from which predicting positive best separates both classes."""
+    rows = tables.model_scores(spark, data_dir).select(
+        "model", "review_id", "sentiment_label", F.try_element_at("probability", F.lit(2)).alias("score")).distinct()
+    return evaluate.best_threshold(rows)
+
+
 def approx_auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under an ROC curve reduced to about a thousand points, per model."""
     return evaluate.approx_auc_roc(scores(spark, data_dir, ("sentiment_label", "score")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_text
-from revlens.operators import prepare, quality
+from revlens.operators import cores, prepare, quality
 from revlens.plans import sql_fragments as _q
 from revlens.sources import storage, tables
 
@@ -41,6 +41,24 @@ def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_table(prepare.distinct_records(tables.reviews(spark, data_dir)), out)
 
 
+def five_core_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the largest part of the reviews in which every reviewer and every
+    product keeps at least five reviews, with both counts."""
+    reviews = prepare.distinct_records(tables.reviews(spark, data_dir), ["asin", "reviewerID"])
+    core = cores.with_counts(cores.k_core(reviews, 5), {"reviewerID": "reviewer_reviews", "asin": "product_reviews"})
+    out = storage.job_dir(spark, data_dir, "tables", "reviews_five_core")
+    return storage.write_table(core.select("review_id", "asin", "reviewerID", "reviewer_reviews", "product_reviews"), out)
+
+
+def date_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each date column of reviews and messages can be read, and what time they cover."""
+    reviews, texts = tables.reviews(spark, data_dir), tables.incoming_texts(spark, data_dir)
+    columns = [(f"reviews.{name}", prepare.distinct_records(reviews, [name]), name)
+               for name in ("reviewTime", "unixReviewTime")]
+    columns += [(f"incoming_texts.{name}", texts, name) for name in ("sent_at", "received_at")]
+    return prepare.date_profile(columns)
+
+
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews with a rating and a non-empty body and headline."""
     df = prepare.drop_incomplete(tables.reviews(spark, data_dir))

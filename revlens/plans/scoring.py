@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from revlens.operators import evaluate, features, insights, models, prepare, split
 from revlens.operators.combine import attach_row
 from revlens.plans import sql_fragments as _q
-from revlens.plans import training
-from revlens.sources import tables
+from revlens.plans import ingest, training
+from revlens.sources import storage, tables
 
 
 def predict_text_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,27 @@ def probe_tone_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(match.cast("double")).alias("agreement")))
 
 
+def evaluate_on_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved model does on newly landed reviews, per landed file.
+
+    Records of a reviewer and product that the review table already has are
+    left out, as are records that training would drop. Writes the result."""
+    fmodel, best = training.load_models(spark, data_dir)
+    landed = prepare.drop_neutral(prepare.drop_incomplete(ingest.review_csv_ingest(spark, data_dir)))
+    known = tables.reviews(spark, data_dir).select(F.col("reviewerID").alias("reviewer"), F.col("asin").alias("product"))
+    new = landed.join(known.distinct(), F.col("reviewerID").eqNullSafe(F.col("reviewer"))
+                      & F.col("asin").eqNullSafe(F.col("product")), "left_anti")
+    texts = new.select("file_name", prepare.sentiment_label().alias("label"), prepare.full_review().alias("text"))
+    scored = models.score_text(texts, fmodel, best).where("cleanedText != ''")
+    negative, right = F.col("label") == 0, F.col("prediction") == F.col("label")
+    found = scored.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(negative).alias("n_negative"),
+        F.avg(right.cast("int")).alias("accuracy"),
+        F.avg(F.when(negative, right.cast("int"))).alias("recall_negative"),
+        F.avg(F.when(~negative, right.cast("int"))).alias("recall_positive"))
+    return storage.write_table(found, storage.job_dir(spark, data_dir, "tables", "new_export_evaluation"))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row report: documents, vocabulary size and split sizes from the
     reviews; best model, its metrics and predicted shares from model_scores.

@@ -14,8 +14,10 @@ start, or inside a quoted field. So the work is split into fixed-size chunks
 of lines that are scanned in parallel under both starting states; the true
 start state of each chunk follows from window scans over the small chunk
 table (a chunk either resets the state, keeps it or flips it); and lines are
-then grouped into records by their start line. No task holds more than one
-chunk or one record, however large a single file is. The scanning is small
+then grouped into records by their start line. A quote that never closes makes
+the rest of its file one malformed record; the last chunk's end state tells, and
+only the first line of that record is kept as its text. So no task holds more
+than one chunk or one closed record, however large a single file is. The scanning is small
 Python run on executors; typing, validation and counts are native Spark.
 """
 
@@ -46,7 +48,7 @@ PARSED_SCHEMA = ("file_name STRING, line_no BIGINT, kind STRING, fields ARRAY<ST
                  "malformed BOOLEAN, n_lines INT, raw STRING")
 
 _CHUNK_SCHEMA = "file_name STRING, chunk BIGINT, end0 INT, last0 BIGINT, end1 INT, last1 BIGINT"
-_LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, kind STRING, start BIGINT"
+_LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, kind STRING, start BIGINT, kept BOOLEAN"
 
 
 def _strip_cr(text: str | None) -> str:
@@ -148,7 +150,8 @@ def scan_records(lines, header: str = HEADER):
     """Sequential reading of one whole file's (line_no, text) lines: yields
     (line_no, kind, fields, malformed, n_lines, raw). The distributed
     scan_landed_lines gives the same rows."""
-    labels, _ = scan_chunk(lines, AT_RECORD_START, header)
+    labels, end = scan_chunk(lines, AT_RECORD_START, header)
+    unclosed = labels[-1][1] if end == IN_QUOTED_FIELD else None
     records: dict[int, list[str]] = {}
     order = []
     for (line_no, text), (kind, start) in zip(lines, labels):
@@ -161,7 +164,7 @@ def scan_records(lines, header: str = HEADER):
             records[start].append(_strip_cr(text))
     for line_no, kind, raw in order:
         if kind == "record":
-            raw = "\n".join(records[line_no])
+            raw = records[line_no][0] if line_no == unclosed else "\n".join(records[line_no])
             fields, bad = split_record(raw)
             yield line_no, kind, fields, bad, len(records[line_no]), raw
         else:
@@ -194,13 +197,15 @@ def _label_lines(pdf: pd.DataFrame) -> pd.DataFrame:
         "line": [_strip_cr(text) for _, text in lines],
         "kind": ["record" if kind == "cont" else kind for kind, _ in labels],
         "start": [int(start) for start in starts],
+        "kept": [start != pdf["unclosed"].iloc[0] or line_no == start for (line_no, _), start in zip(lines, starts)],
     })
 
 
 def _chunk_starts(chunks: DataFrame) -> DataFrame:
     """(file_name, chunk, start_state, carried_start): the true quote state
     at each chunk's first line, and the start line of a record that runs
-    into the chunk from earlier ones."""
+    into the chunk from earlier ones; unclosed is the start line of the record that
+is still open where the file ends."""
     w_in = Window.partitionBy("file_name").orderBy("chunk")
     w_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
     resets = F.col("end0") == F.col("end1")
@@ -217,7 +222,10 @@ def _chunk_starts(chunks: DataFrame) -> DataFrame:
         - F.coalesce("flips_at_reset", F.lit(0)), F.lit(2)))
     last_start = F.when(F.col("start_state") == AT_RECORD_START, F.col("last0")).otherwise(F.col("last1"))
     c = c.withColumn("carried_start", F.last(last_start, ignorenulls=True).over(w_before))
-    return c.select("file_name", "chunk", "start_state", "carried_start")
+    whole_file = Window.partitionBy("file_name")
+    end = F.when(F.col("start_state") == AT_RECORD_START, F.col("end0")).otherwise(F.col("end1"))
+    unclosed = F.when(F.max_by(end, "chunk").over(whole_file) == IN_QUOTED_FIELD, F.max(last_start).over(whole_file))
+    return c.select("file_name", "chunk", "start_state", "carried_start", unclosed.alias("unclosed"))
 
 
 _SPLIT_TYPE = StructType([StructField("fields", ArrayType(StringType())),
@@ -243,9 +251,10 @@ def scan_landed_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataF
     labelled = (chunked.join(_chunk_starts(chunks), ["file_name", "chunk"])
                        .groupBy("file_name", "chunk").applyInPandas(_label_lines, _LINE_SCHEMA))
     parts = labelled.groupBy("file_name", "start", "kind").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+        F.sort_array(F.collect_list(F.when(F.col("kept"), F.struct("line_no", "line")))).alias("parts"),
+        F.count(F.lit(1)).cast("int").alias("n_lines"))
     whole = parts.select(
-        "file_name", F.col("start").alias("line_no"), "kind", F.size("parts").alias("n_lines"),
+        "file_name", F.col("start").alias("line_no"), "kind", "n_lines",
         F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("raw"))
     split = _split_records(F.when(F.col("kind") == "record", F.col("raw")))
     return whole.withColumn("p", split).select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +70,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """df, computed once and read back from the shared folder.
+
+    For intermediate steps that several later ones read. The files go when
+    the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(shared_dir(spark), "revlens", "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
+    return spark.read.schema(df.schema).parquet(path)

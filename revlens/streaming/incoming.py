@@ -7,7 +7,7 @@ foreachBatch writer that:
 
 1. keeps, per text_id, the earliest delivery within the micro-batch;
 2. drops text_ids already written by earlier micro-batches (an anti join
-   against the key column of the job's own output);
+   against a table of seen ids, kept in hash buckets);
 3. writes its rows to `<output>/batch=<id>` with overwrite, so a micro-batch
    that is run again after a failure replaces its own rows.
 
@@ -63,39 +63,91 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
     return batch.groupBy("text_id").agg(first).select("text_id", "m.*").select(*MESSAGE_COLUMNS)
 
 
+class SeenIds:
+    """The text_ids of earlier micro-batches, in hash buckets.
+
+    Each micro-batch adds a folder with a file per bucket; every `merge_every`
+    batches, all ids so far are merged into a new folder, which replaces the
+    ones before it. A batch that is run again replaces its own folder.
+
+    Ids mostly grow with time, so a batch's ids lie in a narrow range in most
+    buckets, and an old message delivered again widens only its own bucket's.
+    A lookup reads all buckets from where most ranges start (files below that
+    are skipped by their statistics), and only the wide buckets below it.
+    """
+
+    def __init__(self, path: str, buckets: int = 64, merge_every: int = 100):
+        self.path, self.buckets, self.merge_every = path, buckets, merge_every
+
+    def _bucketed(self, ids: DataFrame) -> DataFrame:
+        return ids.select("text_id", F.pmod(F.xxhash64("text_id"), F.lit(self.buckets)).cast("int").alias("bucket"))
+
+    def _write(self, ids: DataFrame, folder: str) -> None:
+        (ids.repartition("bucket").sortWithinPartitions("bucket", "text_id")
+            .write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(self.path, folder)))
+
+    def _earlier(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """All ids of the batches before this one."""
+        done = lambda folder: storage.path_exists(spark, posixpath.join(self.path, folder, "_SUCCESS"))
+        merged = next((i for i in range(batch_id - batch_id % self.merge_every, 0, -self.merge_every)
+                       if done(f"until={i}")), 0)
+        folders = [f"until={merged}"] if merged else []
+        folders += [f"batch={i}" for i in range(merged, batch_id) if done(f"batch={i}")]
+        found = None
+        for folder in folders:
+            part = spark.read.schema("text_id BIGINT, bucket INT").parquet(posixpath.join(self.path, folder))
+            found = part if found is None else found.union(part)
+        return found
+
+    def among(self, ids: DataFrame, batch_id: int) -> DataFrame | None:
+        """Ids of earlier batches that may be among `ids`; None if there are none."""
+        earlier = self._earlier(ids.sparkSession, batch_id)
+        if earlier is None:
+            return None
+        if batch_id % self.merge_every == 0:
+            self._write(earlier, f"until={batch_id}")
+            earlier = self._earlier(ids.sparkSession, batch_id)
+        ranges = self._bucketed(ids).groupBy("bucket").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
+        ranges = ranges.where("low is not null").collect()
+        if not ranges:
+            return None
+        # Most ranges start above the widest gap between their starts.
+        lows = sorted(r.low for r in ranges)
+        usual = max(zip(lows[1:], lows), key=lambda pair: pair[0] - pair[1], default=lows)[0]
+        wide = [r for r in ranges if r.low < usual]
+        recent = earlier.where(F.col("text_id").between(usual, max(r.high for r in ranges)))
+        if wide:
+            old = earlier.where(F.col("bucket").isin([r.bucket for r in wide])
+                                & (F.col("text_id") >= min(r.low for r in wide)) & (F.col("text_id") < usual))
+            recent = recent.union(old)
+        return recent.select("text_id")
+
+    def add(self, ids: DataFrame, batch_id: int) -> None:
+        """Remember a batch's new ids."""
+        self._write(self._bucketed(ids), f"batch={batch_id}")
+
+
 class ExactlyOnceWriter:
     """foreachBatch target that writes each new text_id once.
 
-    Earlier output is searched only within the id range of the current
-    micro-batch (a range filter pushed into the parquet scan), and every
-    micro-batch is written sorted by text_id, so row groups whose id range
-    misses the batch are skipped by their statistics.
+    The ids written are kept beside the output, for the batches that follow.
     """
 
-    def __init__(self, output: str, transform):
+    def __init__(self, output: str, transform, seen: SeenIds | None = None):
         self.output = output
         self.transform = transform
-
-    def _seen(self, spark: SparkSession, batch_id: int, lo, hi) -> DataFrame | None:
-        if batch_id == 0 or not storage.path_exists(spark, self.output):
-            return None
-        # A batch that broke off may have left a folder without data, so the schema is given.
-        prior = spark.read.schema("text_id BIGINT, batch BIGINT").parquet(self.output)
-        return (prior.where((F.col("batch") < batch_id) & F.col("text_id").between(lo, hi))
-                     .select("text_id"))
+        self.seen = seen or SeenIds(output.rstrip("/") + "-seen")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             new = first_deliveries(batch)
-            lo, hi = batch.agg(F.min("text_id"), F.max("text_id")).first()
-            if lo is not None:
-                seen = self._seen(spark, batch_id, lo, hi)
-                if seen is not None:
-                    new = new.join(seen, "text_id", "left_anti")
-            out = self.transform(new).sortWithinPartitions("text_id")
-            out.write.mode("overwrite").parquet(posixpath.join(self.output, f"batch={batch_id}"))
+            earlier = self.seen.among(batch, batch_id)
+            if earlier is not None:
+                new = new.join(earlier, "text_id", "left_anti")
+            target = posixpath.join(self.output, f"batch={batch_id}")
+            self.transform(new).write.mode("overwrite").parquet(target)
+            self.seen.add(new.select("text_id"), batch_id)
         finally:
             batch.unpersist()
 
