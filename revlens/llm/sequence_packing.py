@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -27,6 +28,8 @@ from revlens.llm.frames import documents, ranked, written
 SEQUENCE_TOKENS = 2048
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Has an id of its own, also where it stands in a text.
+#: White space as Unicode has it, which leaves out four control characters.
+LONG_SPACE = re.compile(r"[^\S\x1C-\x1F]{1000,}")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -98,6 +101,23 @@ def plan_packing(counts: dict[int, int], capacity: Capacity = Capacity(),
     return Plan(table[:, 0], table[:, 1], table[:, 2], table[:, 3], opened)
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """A text's token ids.
+
+    A long run of white space is one word, but for its last character if more
+    text follows. It is encoded by itself, since the pattern that splits words
+    fails on a million characters of it.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
+        end = run.end() if ends else run.end() - 1
+        ids += encoding.encode(text[done:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special="all")
+
+
 def cut_into_pieces(docs: DataFrame, ranks_file: bytes, end_id: int = 0,
                     most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Token pieces of each document: doc_id, piece, start, length, ids_crc32.
@@ -115,7 +135,7 @@ def cut_into_pieces(docs: DataFrame, ranks_file: bytes, end_id: int = 0,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*_encode(encoding, text.as_py() or ""), end_id], "<u4")
                 cuts = [0, *range(len(ids) % most or most, len(ids) + 1, most)]
                 rows += [(doc_id, i, a, b - a, crc32(ids[a:b].tobytes()))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:] if len(ids) >= most

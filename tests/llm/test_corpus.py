@@ -122,11 +122,15 @@ def test_packing_round_trip(docs, rows, none):
 
 def test_special_tokens_in_texts(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>\n  y", "a <|endoftext| > b", ""]
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>\n  y", "a <|endoftext| > b", "",
+             " " * 1_000_000 + "x", "a" + "\n" * 5001, "a" + " " * 3000 + "<|endoftext|>" + " \t" * 999 + ".b", "\u3000 " * 800 + "\x1cé"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for r in sequence_packing.cut_into_pieces(docs, sequence_packing.read_ranks()).collect():
-        ids = np.array([*tokenizer.encode(texts[r.doc_id]).ids, 0], "<u4")
-        assert (r.length, r.ids_crc32) == (len(ids), crc32(ids.tobytes()))
+    ids = [np.array([*tokenizer.encode(text).ids, 0], "<u4") for text in texts]
+    pieces = sequence_packing.cut_into_pieces(docs, sequence_packing.read_ranks()).collect()
+    for r in pieces:
+        assert r.ids_crc32 == crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes())
+    for i, own in enumerate(ids):
+        assert sum(r.length for r in pieces if r.doc_id == i) == len(own)
 
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])
