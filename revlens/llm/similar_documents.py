@@ -3,11 +3,13 @@
 1. Each document's distinct shingles get MinHash keys; documents that share a
    key are likely to be similar. Each is compared with the one that leads its
    bucket, and what links forms the first groups.
-2. The token-group matrix has, for each group, the union of its members'
+2. The rest of each bucket is compared with the hubs of its largest group, the
+   members with the most links. This joins most of what belongs together.
+3. The token-group matrix has, for each group, the union of its members'
    shingles, folded into a fixed number of bits. A document can only be similar
    to a member if the group's union has enough of its shingles, so groups below
    that bound stay closed.
-3. In the groups that open, a bound on the difference of two sets leaves few
+4. In the groups that open, a bound on the difference of two sets leaves few
    pairs, whose shingles are then compared.
 
 Equal sets are one node throughout, and documents that are already connected
@@ -33,6 +35,8 @@ PERCENT = 75
 KEYS = 24
 ROWS = 3
 FOLDED = 16  # longs of 64 bits
+#: Members that stand for a large group before all of them are compared.
+HUBS = 16
 
 
 def shingle_sets(texts: list[bytes], k: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -126,6 +130,24 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                  .select("a", "b"))
 
 
+def _hub_pairs(buckets: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of the hubs of each bucket's largest group with the bucket's other documents.
+
+    Hubs are the members with the most links, one from each of HUBS parts of the group.
+    """
+    member = (buckets.select("key", "node").join(groups, "node", "left")
+                     .withColumn("component", F.coalesce("component", "node")))
+    largest = (member.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+                     .groupBy("key").agg(F.max(F.struct("size", "component")).alias("most"))
+                     .select("key", F.col("most.component").alias("largest")))
+    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").count()
+    hubs = (degrees.join(groups, "node").groupBy("component", F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("part"))
+                   .agg(F.max(F.struct("count", "node")).alias("hub"))
+                   .select(F.col("component").alias("largest"), F.col("hub.node").alias("a")))
+    others = member.join(largest, "key").where("component != largest").select("largest", "node").distinct()
+    return others.join(hubs, "largest").select("a", F.col("node").alias("b"))
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """For each document, its number of shingles and the class it belongs to.
 
@@ -150,6 +172,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
 
     led = buckets.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = written(_similar(led, sets))
+    links = written(links.union(_similar(_hub_pairs(buckets, links, connect(links)), sets)))
     groups = connect(links)
 
     member = (buckets.select("key", "node").join(sets.select("node", "n", "bits", "odd"), "node")
