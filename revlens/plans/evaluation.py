@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import label_name
-from revlens.operators import evaluate, insights, prepare
+from revlens.operators import calibrate, evaluate, insights, prepare
 from revlens.plans import sql_fragments as _q
 from revlens.sources import storage, tables
 
@@ -54,6 +54,13 @@ def choose_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.best_threshold(rows)
 
 
+def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and probability, how often reviews scored like that really are positive."""
+    rows = tables.model_scores(spark, data_dir).select(
+        "model", "review_id", "sentiment_label", F.try_element_at("probability", F.lit(2)).alias("score")).distinct()
+    return calibrate.calibrate(rows).withColumnRenamed("score", "prob_positive")
+
+
 def approx_auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under an ROC curve reduced to about a thousand points, per model."""
     return evaluate.approx_auc_roc(scores(spark, data_dir, ("sentiment_label", "score")))

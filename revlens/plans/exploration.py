@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import explore, prepare
+from revlens.operators import explore, features, prepare, products
 from revlens.plans import sql_fragments as _q
 from revlens.sources import tables
 
@@ -54,6 +54,17 @@ def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.product_review_stats(_labelled(spark, data_dir, "asin"))
 
 
+def sentiment_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the month in which its reception turned most."""
+    return products.turning_points(_labelled(spark, data_dir, "asin", "unixReviewTime"))
+
+
+def product_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the two-word phrases that set its negative reviews apart."""
+    docs = prepare.documents(tables.reviews(spark, data_dir), keep=("asin",))
+    return products.complaint_phrases(features.with_tokens(docs))
+
+
 # Expected-result SQL (DuckDB) for tests: what each job returns, over the raw tables.
 
 

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import merge, prepare
+from revlens.operators import history, merge, prepare
 from revlens.sources import landed_csv, storage, tables
 
 INGESTED_COLUMNS = ("file_name", "line_no", *tables.REVIEW_COLUMNS)
@@ -62,3 +62,10 @@ def merge_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge.upsert_reviews(stored, records, next_id)
     out = storage.job_dir(spark, data_dir, "tables", "reviews_merged")
     return storage.write_table(merged, out)
+
+
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each review that stored and landed exports show, written as a table."""
+    _, classified = parse_landed(spark, data_dir)
+    versions = history.review_versions(tables.reviews(spark, data_dir), landed_csv.loaded_records(classified))
+    return storage.write_table(versions, storage.job_dir(spark, data_dir, "tables", "review_history"))

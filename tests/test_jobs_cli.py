@@ -4,7 +4,7 @@ from revlens.jobs import all_jobs
 
 def test_every_job_is_listed():
     jobs = all_jobs()
-    assert len(jobs) == 75
+    assert len(jobs) == 79
     assert all(name == job.__name__ for name, job in jobs.items())
     assert {"sentiment_training_run", "auc_roc", "predict_text_stream", "merge_review_export"} <= set(jobs)
 
