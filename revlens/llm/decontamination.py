@@ -9,6 +9,7 @@ allows a copy within the edit budget are aligned with the passage.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,9 @@ LEAST_BYTES = 40
 EDIT_SHARE = 0.08
 BLOCK_BYTES = 4_000_000
 BAND = int(PASSAGE_BYTES * EDIT_SHARE)
+#: Longest unit whose repeats are shortened, and the length left of them: more than any region that is aligned.
+UNIT_BYTES = 8
+REPEAT_BYTES = 3 * PASSAGE_BYTES
 LEAK = "struct<item_id: bigint, edits: int, passage: string>"
 _LOOKUP_BITS = 22
 
@@ -36,6 +40,24 @@ def normal(text: bytes | None) -> bytes:
     return " ".join((text or b"").decode("utf-8", "replace").lower().split()).encode()
 
 
+def shorten_repeats(text: bytes) -> bytes:
+    """Cut long repeats of a few bytes, such as lines of dashes, to about REPEAT_BYTES.
+
+    Every part of the text that is as long as a passage also occurs in the result,
+    and the other way round, so the same passages are found.
+    """
+    data = np.frombuffer(text, np.uint8)
+    if len(data) <= REPEAT_BYTES:
+        return text
+    grams = q_grams(data)
+    at = np.arange(0, len(grams) - UNIT_BYTES, PASSAGE_BYTES)  # a long repeat holds at least one of these places
+    for unit in range(1, UNIT_BYTES + 1):
+        if (grams[at] == grams[at + unit]).any():
+            times = REPEAT_BYTES // unit
+            text = re.sub(rb"(?s)(.{%d})\1{%d,}" % (unit, times), lambda m: m[1] * times, text)
+    return text
+
+
 def q_grams(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, as one integer."""
     grams = data.astype(np.uint64)
@@ -95,9 +117,15 @@ def align(passage: bytes, region: bytes) -> tuple[int, int]:
     return int(cost.min()), int(cost.argmin())
 
 
+def _missing(passage: bytes, region: bytes) -> int:
+    """How many bytes of the passage the region lacks: never more than the edits between them."""
+    count = lambda data: np.bincount(np.frombuffer(data, np.uint8), minlength=256)
+    return int(np.maximum(count(passage) - count(region), 0).sum())
+
+
 def search(texts: list[bytes], index: Index, lookup: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
     """Copies of passages: number of the text, item, edits, and the passage as found."""
-    texts = [normal(t) for t in texts]
+    texts = [shorten_repeats(normal(t)) for t in texts]
     joined = b"\n".join([*texts, b"\n" * Q])
     starts = np.cumsum([0, *[len(t) + 1 for t in texts]])
     grams = q_grams(np.frombuffer(joined, np.uint8))
@@ -118,6 +146,8 @@ def search(texts: list[bytes], index: Index, lookup: np.ndarray) -> Iterator[tup
         text = min(text, len(texts) - 1)
         low = max(begin - BAND, int(starts[text]))
         region = joined[low:min(begin + len(wanted) + 3 * BAND, int(starts[text + 1]) - 1)]
+        if _missing(wanted, region) > len(wanted) * EDIT_SHARE:
+            continue
         edits, end = (0, region.find(wanted) + len(wanted)) if wanted in region else align(wanted, region)
         if edits <= len(wanted) * EDIT_SHARE:
             yield text, int(index.items[p]), edits, region[max(0, end - len(wanted)):end]

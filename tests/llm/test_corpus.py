@@ -158,6 +158,23 @@ def test_edited_benchmark_passages(spark, docs, none):
     assert decontamination.add_leaks(none, bench).count() == 0
 
 
+def test_passages_beside_long_repeats():
+    """Made-up texts with rulers and table rules, which the passages have too."""
+    line = "the tin birds of the old clockmaker sang at noon " + "-" * 40 + " and nobody in the village heard them"
+    index = decontamination.build_index([(7, line.encode())])
+    lookup = np.zeros(1 << 22, bool)
+    lookup[decontamination._slots(index.grams)] = True
+    for unit in ("-", "- ", "| --- ", "\u2500", "ab"):
+        ruler = unit * 200_000
+        texts = [ruler, f"{ruler}{line}{ruler}", line.replace("noon", "nooon") + ruler, ruler + "x" + ruler]
+        found = decontamination.search([t.encode() for t in texts], index, lookup)
+        assert {text for text, *_ in found} == {1, 2}
+        short = decontamination.shorten_repeats(texts[3].encode())
+        assert len(short) < 700 and b"x" in short
+    prose = " ".join(f"word{i}" for i in range(500)).encode()
+    assert decontamination.shorten_repeats(prose) == prose
+
+
 def test_licenses(spark, none):
     texts = [(1, "Use under the MIT License, or under the mit-license."), (2, None), (3, "mit license"),
              (4, "This work is licenced under the GNU General Public License, version 3"), (4, "CC BY NC. cc by nc")]
