@@ -216,9 +216,9 @@ def keep_one_of_similar(docs: DataFrame) -> DataFrame:
     Rows that repeat both doc_id and text count as copies. Texts without words
     are in no class, so those with different ids all stay.
     """
-    kept = link_similar(docs).where("kept").select(F.col("row_key").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    kept = link_similar(docs).where("kept").select("row_key").distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -245,6 +245,27 @@ def test_languages(spark, data_root, docs, rows, none):
     assert language_mixture.identify(none.select("text"), language_mixture.train(none)).count() == 0
 
 
+def test_what_each_stage_keeps(spark, scratch):
+    """Made-up documents: an original, a copy, the same words on other lines, a benchmark passage, a clean text."""
+    pick = random.Random(6)
+    words = lambda n: ["".join(pick.choices("abcdefgh", k=7)) for _ in range(n)]
+    first, leak, clean = words(80), words(30), words(50)
+    broken = "\n".join(" ".join(first[i:i + 20]) for i in range(0, 80, 20))
+    texts = [" ".join(first), " ".join(first).upper(), broken, " ".join(words(20) + leak), " ".join(clean) + "\n" + " ".join(first)]
+    docs = spark.createDataFrame([(i, t, 0, "x", "y", "z") for i, t in enumerate(texts, 1)],
+                                 "doc_id long, text string, n_chars long, _row string, _lines string, _dropped string")
+    spark.createDataFrame([(1, " ".join(leak))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    want = [[1, 3, 4, 5], [1, 4, 5], [1, 5], [1, 5]]
+    for (_, stage), ids in zip(corpus_pipeline.STAGES[1:], want):
+        kept = stage(spark, docs, scratch)
+        rows = kept.collect()
+        assert sorted({r.doc_id for r in rows}) == ids
+        if "text" in kept.columns:
+            assert kept.columns == docs.columns and all((r._row, r._lines, r._dropped) == ("x", "y", "z") for r in rows)
+            assert all(r.text != texts[4] and r.n_chars == len(r.text) for r in rows)
+            docs = spark.createDataFrame(rows, docs.schema)
+
+
 def test_pipeline(spark, rows, scratch, none):
     texts = [(i, 1 if i % 3 else 0, 0) for i in range(100)]
     bench = spark.createDataFrame([(1, "no document has this passage, which was made up for the test")], "item_id long, text string")
