@@ -187,6 +187,8 @@ def _searched(graphs: DataFrame, nodes: DataFrame, shards: DataFrame, limit: flo
 def _spread_join(rows: DataFrame, values: DataFrame, key: str, by: str) -> DataFrame:
     """Left join of rows with one row of values per key; the rows of a key are spread by the column `by`."""
     copies = values.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    # Spark takes the copies for as small as the values, and would broadcast them through its driver.
+    copies = copies.hint("merge")
     return (rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
                 .join(copies, [key, "_part"], "left").drop("_part"))
 

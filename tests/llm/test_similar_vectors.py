@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.llm import small_world
-from revlens.llm.similar_vectors import link_vectors
+from revlens.llm.similar_vectors import _spread_join, link_vectors
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -64,3 +64,11 @@ def test_graph_finds_the_nearest():
     true = np.argsort(-(queries @ vectors.T), 1)[:, :10]
     found = np.mean([len(set(a[:10]) & set(b)) / 10 for a, b in zip(ids, true)])
     assert found > 0.9
+
+
+def test_spread_values_are_not_broadcast(spark):
+    """Copies of the values for each part would pass through Spark's driver."""
+    rows = spark.range(100).selectExpr("id", "id % 7 as k")
+    joined = _spread_join(rows, spark.range(7).selectExpr("id as k", "id * 2 as v"), "k", "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.v) for r in joined.collect()} == {(i, i % 7 * 2) for i in range(100)}
