@@ -210,6 +210,17 @@ def test_edited_lines_of_all_lengths(spark):
     assert {r.doc_id for r in found if r.dropped} == {100 + i for i in range(50)}
 
 
+def test_matches_in_a_large_bucket(spark):
+    """Made-up lines that all agree in two sketches; two of them match and agree in only two others."""
+    texts = [f"{i} " + chr(97 + i) * 40 for i in range(20)] + ["some words that two lines share", "some words that two lines shared"]
+    drawn = [[1, 1, *range(100 * i, 100 * i + 10)] for i in range(1, 23)]
+    drawn[21][6], drawn[21][8] = drawn[20][6], drawn[20][8]
+    lines = spark.createDataFrame([(i, (i, i, 0), len(t), d) for i, (t, d) in enumerate(zip(texts, drawn))],
+                                  "line long, first struct<doc_id: long, row: long, pos: int>, size int, sketches array<int>")
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    assert {tuple(r) for r in repeated_lines._linked(lines, docs).collect()} == {(20, 21)}
+
+
 def test_edited_long_lines(spark):
     """Made-up lines with more than 200 edits: few for their length, and too many."""
     pick = random.Random(4)
