@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
@@ -15,7 +16,7 @@ import corpus_pipeline
 from revlens.llm import (curve_shards, decontamination, exact_copies, language_mixture, license_scan,
                          repeated_lines, sequence_packing, similar_documents, text_quality, toxicity)
 from revlens.llm.components import connect
-from revlens.llm.frames import fold
+from revlens.llm.frames import fold, written
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -210,6 +211,18 @@ def test_edited_lines_of_all_lengths(spark):
     assert {r.doc_id for r in found if r.dropped} == {100 + i for i in range(50)}
 
 
+def test_written_rows_leave_no_shuffle_files(spark):
+    """A long job would fill the disk with what its steps shuffled."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in disk.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    before = files()
+    assert written(spark.range(1000).selectExpr("id % 7 as k").groupBy("k").count()).count() == 7
+    last = time.time() + 20
+    while time.time() < last and any(name.endswith(".data") for name in files() - before):
+        time.sleep(0.2)
+    assert not [name for name in files() - before if name.endswith(".data")]
+
+
 def test_matches_in_a_large_bucket(spark):
     """Made-up lines that all agree in two sketches; two of them match and agree in only two others."""
     texts = [f"{i} " + chr(97 + i) * 40 for i in range(20)] + ["some words that two lines share", "some words that two lines shared"]
