@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import features, ordering, prepare, split
 from revlens.plans import sql_fragments as _q
-from revlens.sources import tables
+from revlens.sources import storage, tables
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,15 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document and vocabulary term: count times IDF, unnormalised."""
-    docs = _docs(spark, data_dir)
-    per_doc = features.term_counts(features.filtered_words(docs))
+    """Per document and vocabulary term: count times IDF, unnormalised.
+
+    Words are written once, since the vocabulary, the counts and the number of
+    documents all read them."""
+    words = storage.stored(features.filtered_words(_docs(spark, data_dir)).select("review_id", "filteredWords"))
+    per_doc = features.term_counts(words)
     vocab = features.vocabulary(per_doc)
     return features.tfidf_long(features.term_counts_long(per_doc, vocab),
-                               features.idf_weights(vocab, features.document_count(docs)))
+                               features.idf_weights(vocab, features.document_count(words)))
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

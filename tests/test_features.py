@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from revlens.operators import features
+from revlens.plans import text_features
 
 
 def _docs(spark, lists):
@@ -86,3 +87,9 @@ def test_feature_model_round_trip(spark, scratch):
     a = [r.features for r in model.transform(docs).orderBy("review_id").collect()]
     b = [r.features for r in back.transform(docs).orderBy("review_id").collect()]
     assert a == b
+
+
+def test_tfidf_reads_words_that_are_cleaned_once(spark, small_dir):
+    """The vocabulary, the counts and the number of documents would each clean all texts again."""
+    plan = text_features.tfidf_long(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan
