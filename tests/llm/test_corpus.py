@@ -216,11 +216,12 @@ def test_written_rows_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     files = lambda: {name for name in disk.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
     before = files()
-    assert written(spark.range(1000).selectExpr("id % 7 as k").groupBy("k").count()).count() == 7
+    rows = written(spark.range(1000).selectExpr("id % 7 as k").groupBy("k").count())
     last = time.time() + 20
     while time.time() < last and any(name.endswith(".data") for name in files() - before):
         time.sleep(0.2)
     assert not [name for name in files() - before if name.endswith(".data")]
+    assert rows.count() == 7
 
 
 def test_matches_in_a_large_bucket(spark):
