@@ -1,14 +1,15 @@
-"""Training and scoring the two sentiment classifiers with MLlib."""
+"""Training and scoring the two sentiment classifiers."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_text
+from revlens.operators.forest import SparseForest
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -27,11 +28,9 @@ def logistic_regression(max_iter: int = 100, label: str = "sentiment_label",
 
 
 def random_forest(num_trees: int = 50, seed: int = 42, label: str = "sentiment_label",
-                  features: str = "features") -> RandomForestClassifier:
+                  features: str = "features") -> SparseForest:
     """Random forest: depth 5, 32 bins, Gini, bootstrap, sqrt features per split."""
-    return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=num_trees,
-                                  seed=seed, maxDepth=5, maxBins=32, impurity="gini",
-                                  bootstrap=True, featureSubsetStrategy="sqrt")
+    return SparseForest(num_trees=num_trees, seed=seed, depth=5, bins=32, label=label, features=features)
 
 
 def fit_together(estimators, rows) -> list:
