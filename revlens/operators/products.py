@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 from revlens.functions.dates import epoch_to_date, month_start
 from revlens.functions.numeric import round_half_even
+from revlens.sources.storage import stored
 
 PHRASES = 5
 LEAST_REVIEWS = 2
+# Phrases of products that are sent to every task; more are joined by shuffling.
+MOST_BROADCAST = 1_000_000
+
+
+def _phrases(reviews: DataFrame) -> DataFrame:
+    """(asin, phrase): the distinct two-word phrases of each review, from its words w."""
+    n = F.greatest(F.size("w") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("w", F.lit(1), n), F.slice("w", F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b))
+    return reviews.select("asin", F.explode(F.array_distinct(pairs)).alias("phrase"))
 
 
 def complaint_phrases(docs: DataFrame, words: str = "words", most: int = PHRASES) -> DataFrame:
@@ -18,17 +28,21 @@ def complaint_phrases(docs: DataFrame, words: str = "words", most: int = PHRASES
     docs has asin, sentiment_label and a list of words; empty words are skipped. A phrase
     scores its negative reviews times the log of how much more often it occurs in
     them than in all reviews. Phrases of fewer than two negative reviews don't count.
+    Negative reviews are few, so their phrases are found first; of the other
+    reviews, only those phrases are counted.
     """
-    known = docs.where(F.col("asin").isNotNull()).select(
-        "asin", (F.col("sentiment_label") == 0).cast("long").alias("negative"),
-        F.filter(words, lambda w: w != "").alias("w"))
-    following = F.slice("w", F.lit(2), F.greatest(F.size("w") - 1, F.lit(0)))
-    pairs = F.zip_with("w", following, lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b)))
-    phrases = known.select("asin", "negative", F.explode(F.array_distinct(F.array_compact(pairs))).alias("phrase"))
-    counts = (phrases.groupBy("asin", "phrase")
-                     .agg(F.sum("negative").alias("negative_reviews"), F.count(F.lit(1)).alias("all_reviews"))
-                     .where(F.col("negative_reviews") >= LEAST_REVIEWS))
-    totals = known.groupBy("asin").agg(F.count(F.lit(1)).alias("n"), F.sum("negative").alias("r"))
+    known = stored(docs.where(F.col("asin").isNotNull()).select(
+        "asin", (F.col("sentiment_label") == 0).alias("negative"), F.filter(words, lambda w: w != "").alias("w")))
+    complaints = stored(_phrases(known.where("negative")).groupBy("asin", "phrase")
+                        .agg(F.count(F.lit(1)).alias("negative_reviews"))
+                        .where(F.col("negative_reviews") >= LEAST_REVIEWS))
+    small = complaints.count() <= MOST_BROADCAST
+    sought = complaints.select("asin", "phrase")
+    others = (_phrases(known.where("not negative")).join(F.broadcast(sought) if small else sought, ["asin", "phrase"])
+              .groupBy("asin", "phrase").agg(F.count(F.lit(1)).alias("other_reviews")))
+    counts = complaints.join(others, ["asin", "phrase"], "left").withColumn(
+        "all_reviews", F.col("negative_reviews") + F.coalesce("other_reviews", F.lit(0)))
+    totals = known.groupBy("asin").agg(F.count(F.lit(1)).alias("n"), F.count_if("negative").alias("r"))
     a, c = F.col("negative_reviews").cast("double"), F.col("all_reviews")
     scored = counts.join(totals, "asin").withColumn(
         "score", round_half_even(a * F.log(a * F.col("n") / (F.col("r").cast("double") * c)), 6)).where("score > 0")

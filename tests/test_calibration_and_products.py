@@ -108,3 +108,15 @@ def test_turning_points(spark):
 def test_jobs_run(spark, small_dir, job, columns):
     found = job(spark, small_dir)
     assert found.columns == columns.split() and found.count() > 0
+
+
+def test_complaint_phrases_are_the_same_by_either_join(spark, monkeypatch):
+    # Made-up words of reviews.
+    rows = [("p", 0, "poor paper again"), ("p", 0, "very poor paper"), ("p", 1, "no poor paper here"),
+            ("p", 1, "a good book"), ("q", 1, "poor paper"), ("q", 0, "poor")]
+    docs = spark.createDataFrame([(a, y, t.split()) for a, y, t in rows], "asin string, sentiment_label int, words array<string>")
+    found = []
+    for most in (products.MOST_BROADCAST, 0):
+        monkeypatch.setattr(products, "MOST_BROADCAST", most)
+        found.append([tuple(r)[:3] + tuple(r)[4:] for r in products.complaint_phrases(docs).collect()])
+    assert found[0] == found[1] == [("p", 1, "poor paper", 2, 3)]
