@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from revlens.operators import products
 from revlens.operators.calibrate import calibrate
 from revlens.operators.history import review_versions
 from revlens.operators.products import complaint_phrases, turning_points
