@@ -6,6 +6,8 @@ code generation with no Python worker.
 
 from __future__ import annotations
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ WHITESPACE_CHARS = "".join(
     + ["\x85", "\xa0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
     + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
 
+# One or more characters that are neither ASCII letters nor white space. Java looks up single
+# characters below 256 in a table, but tries ranges one after the other. So the
+# first class names each character, and only what it lets through meets the second.
+_LISTED = "".join(rf"\x{ord(c):02x}" for c in ascii_letters + WHITESPACE_CHARS if ord(c) < 256)
+OTHER_CHARACTERS = f"[[^{_LISTED}]&&[^{WHITESPACE_CLASS}]]+"
+
 # A markup tag: '<', one or more characters other than '>', then '>'.
 TAG_PATTERN = r"<[^>]+>"
 
@@ -76,7 +84,7 @@ def strip_tags(c: Column | str) -> Column:
 
 def letters_and_space_only(c: Column | str) -> Column:
     """Delete every character that is not an ASCII letter or white space."""
-    return F.regexp_replace(_col(c), "[^a-zA-Z" + WHITESPACE_CLASS + "]+", "")
+    return F.regexp_replace(_col(c), OTHER_CHARACTERS, "")
 
 
 def strip_whitespace(c: Column | str) -> Column:

@@ -1,3 +1,6 @@
+import time
+from string import ascii_letters
+
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
@@ -76,3 +79,20 @@ def test_snippet_and_label_name(spark):
     rows = df.select(text.snippet("t").alias("s"), text.label_name(F.col("y")).alias("n")).collect()
     assert rows[0].s == "short..." and rows[0].n == "Negative"
     assert rows[1].s == "x" * 100 + "..." and rows[1].n == "Positive"
+
+
+def test_other_characters_are_found_among_all_and_fast(spark):
+    every = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)]))
+    kept = spark.createDataFrame([(every,)], "t string").select(text.letters_and_space_only("t")).first()[0]
+    assert set(kept) == set(ascii_letters + text.WHITESPACE_CHARS) and len(kept) == 81
+    long = spark.range(0, 4000, 1, 1).select(F.repeat(F.concat(F.lit("plain words "), F.col("id").cast("string")), 500).alias("t"))
+
+    def seconds(cleaned):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            long.select(cleaned.alias("t")).write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(text.letters_and_space_only("t")) < 4 * seconds(F.regexp_replace("t", "[^a-z ]+", ""))
