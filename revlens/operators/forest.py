@@ -93,10 +93,13 @@ def _bins(features: np.ndarray, values: np.ndarray, edges: np.ndarray) -> np.nda
 
 def _leaves(dense: np.ndarray, place: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
     """The node that each row reaches in one tree. Node n has the children 2n and 2n + 1."""
-    rows, node = np.arange(len(dense)), np.ones(len(dense), int)
+    # Rows stay in a closed node: its left child is itself, and no value is above its cut.
+    closed, numbers = feature < 0, np.arange(len(feature))
+    left, column = np.where(closed, numbers, 2 * numbers), np.where(closed, 0, place[feature])
+    cut = np.where(closed, np.inf, cut)
+    values, start, node = dense.ravel(), np.arange(len(dense)) * dense.shape[1], np.ones(len(dense), int)
     for _ in range(depth):
-        asked = feature[node]
-        node = np.where(asked < 0, node, 2 * node + (dense[rows, place[asked]] > cut[node]))
+        node = left.take(node) + (values.take(start + column.take(node)) > cut.take(node))
     return node
 
 
@@ -112,11 +115,25 @@ def _dense(n_rows: int, size: int, feature: np.ndarray, entries: tuple) -> tuple
     return dense, place
 
 
+def _by_feature(rows: np.ndarray, features: np.ndarray, binned: np.ndarray, size: int) -> tuple:
+    """The entries ordered by feature, and where each feature's entries start."""
+    order = np.argsort(features.astype(np.uint16) if size <= 1 << 16 else features, kind="stable")
+    starts = np.concatenate([[0], np.cumsum(np.bincount(features, minlength=size))])
+    return rows[order], features[order], binned[order], starts
+
+
+def _entries_of(features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Places of the entries of some features, among entries ordered by feature."""
+    first, n = starts[features], starts[features + 1] - starts[features]
+    return np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+
+
 def _level_counts(edges: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int,
                   nodes: list[tuple[int, int]], drawn: np.ndarray):
     """A function for tasks that counts labels per open node, drawn feature and bin.
 
     Rows of feature -1 hold the totals of a node. Absent features aren't counted.
+    A tree looks only at the entries of features that its open nodes drew.
     """
     size, bins, width = len(edges), edges.shape[1] + 1, drawn.shape[1]
 
@@ -131,26 +148,28 @@ def _level_counts(edges: np.ndarray, feature: np.ndarray, cut: np.ndarray, level
             for i, (number, node) in enumerate(own):
                 at[node] = i
                 column[i, drawn[number]] = np.arange(width)
-            found[tree] = at, column, np.zeros(len(own) * width * bins * 2), np.zeros((len(own) + 1) * 2)
+            asked = np.unique(drawn[[number for number, _ in own]])
+            found[tree] = at, column, asked, np.zeros(len(own) * width * bins * 2), np.zeros((len(own) + 1) * 2)
         for batch in batches:
             label = np.asarray(batch.column("label"))
-            times = times_drawn(np.asarray(batch.column("key")), len(feature))
+            times = times_drawn(np.asarray(batch.column("key")), len(feature)).T.astype(float)
             rows, features, values = _entries(batch.column("indices"), batch.column("values"))
             binned = _bins(features, values, edges)
             some = binned > 0
-            rows, features, binned = rows[some], features[some], binned[some]
+            rows, features, binned, starts = _by_feature(rows[some], features[some], binned[some], size)
             dense, place = _dense(len(label), size, feature, (rows, features, binned))
             cell = binned * 2 + label[rows]
-            for tree, (at, column, counts, totals) in found.items():
+            for tree, (at, column, asked, counts, totals) in found.items():
                 node = at[_leaves(dense, place, feature[tree], cut[tree], level)]
-                totals += np.bincount(node * 2 + label, times[:, tree], len(totals))
-                own = node[rows]
-                asked = column[own, features]
-                hit = np.flatnonzero(asked >= 0)
-                counts += np.bincount((own[hit] * width + asked[hit]) * bins * 2 + cell[hit],
-                                      times[rows[hit], tree], len(counts))
+                totals += np.bincount(node * 2 + label, times[tree], len(totals))
+                some = _entries_of(asked, starts)
+                own = node[rows[some]]
+                place_drawn = column[own, features[some]]
+                hit = place_drawn >= 0
+                some, own, place_drawn = some[hit], own[hit], place_drawn[hit]
+                counts += np.bincount((own * width + place_drawn) * bins * 2 + cell[some], times[tree][rows[some]], len(counts))
         for tree, own in trees.items():
-            _, _, counts, totals = found[tree]
+            *_, counts, totals = found[tree]
             numbers = np.array([number for number, _ in own])
             counts = counts.reshape(len(own), width, bins, 2)
             node, column, at = np.nonzero(counts.sum(axis=3))

@@ -47,3 +47,13 @@ def test_split_of_greatest_gain_wins(spark):
     assert (-best.feature, -best.bin, best.r0, best.r1) == (2, 2, 0, 3)
     assert abs(best.gain - (0.5 - 5 / 8 * (1 - 0.8 ** 2 - 0.2 ** 2))) < 1e-12
     assert found[1].split is None and (found[1].n0, found[1].n1) == (3, 1)
+
+
+def test_a_tree_reads_only_entries_of_drawn_features():
+    pick = np.random.default_rng(3)
+    rows, features, binned = pick.integers(0, 50, 400), pick.integers(0, 30, 400), pick.integers(1, 4, 400)
+    ordered = forest._by_feature(rows, features, binned, 32)
+    drawn = np.array([0, 7, 8, 29, 31])
+    at = forest._entries_of(drawn, ordered[3])
+    found = sorted(zip(*(column[at].tolist() for column in ordered[:3])))
+    assert found == sorted(e for e in zip(rows.tolist(), features.tolist(), binned.tolist()) if e[1] in drawn)
