@@ -235,6 +235,23 @@ def test_matches_in_a_large_bucket(spark):
     assert {tuple(r) for r in repeated_lines._linked(lines, docs).collect()} == {(20, 21)}
 
 
+@pytest.mark.parametrize("busy", [None, 2])
+def test_lines_with_a_common_phrase(spark, monkeypatch, busy):
+    """Made-up lines of one bucket, two of which match: only very large buckets are split, which takes 18 rows a line."""
+    split, whole = [], repeated_lines._split
+    monkeypatch.setattr(repeated_lines, "_split", lambda rows, lines: split.append(rows.count()) or whole(rows, lines))
+    if busy:
+        monkeypatch.setattr(repeated_lines, "BUSY", busy)
+    texts = [f"common phrase {i:04d} " + chr(97 + i % 26) * 30 for i in range(300)]
+    drawn = [[1, 1, *range(100 * i, 100 * i + 10)] for i in range(1, 301)]
+    texts[200], drawn[200] = texts[100] + "s", [1, 1, *drawn[100][2:6], *drawn[200][6:]]
+    lines = spark.createDataFrame([(i, (i, i, 0), len(t), d) for i, (t, d) in enumerate(zip(texts, drawn))],
+                                  "line long, first struct<doc_id: long, row: long, pos: int>, size int, sketches array<int>")
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    assert {tuple(r) for r in repeated_lines._linked(lines, docs).collect()} == {(100, 200)}
+    assert (sum(split) >= len(texts)) == bool(busy)
+
+
 def test_edited_long_lines(spark):
     """Made-up lines with more than 200 edits: few for their length, and too many."""
     pick = random.Random(4)
