@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import ENGLISH_STOP_WORDS, remove_stop_words, tokenize
 from revlens.operators.combine import attach_row
+from revlens.operators.terms import term_totals, with_vectors
 
 VOCAB_SIZE = 10000
 MIN_DOC_FREQ = 2
@@ -77,12 +78,18 @@ def term_stats(per_doc: DataFrame) -> DataFrame:
 
 def vocabulary(per_doc: DataFrame, vocab_size: int = VOCAB_SIZE,
                min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
-    """(term_index, term, term_count, doc_freq), term_index 0-based.
+    """(term_index, term, term_count, doc_freq), term_index 0-based, from term_counts."""
+    return most_frequent(term_stats(per_doc), vocab_size, min_doc_freq)
+
+
+def most_frequent(stats: DataFrame, vocab_size: int = VOCAB_SIZE,
+                  min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """The vocabulary, from each term's term_count and doc_freq.
 
     The top-k is a distributed partial sort (TakeOrderedAndProject); only
     vocab_size rows per partition meet in the final merge.
     """
-    top = (term_stats(per_doc).where(F.col("doc_freq") >= min_doc_freq)
+    top = (stats.where(F.col("doc_freq") >= min_doc_freq)
            .orderBy(F.desc("term_count"), F.asc("term")).limit(vocab_size))
     w = Window.orderBy(F.desc("term_count"), F.asc("term"))
     return top.select((F.row_number().over(w) - 1).cast("int").alias("term_index"),
@@ -157,31 +164,46 @@ def feature_model(terms: list[str], idf: list[float], text: str = "cleanedText",
 
 def fit_on_counts(per_doc: DataFrame, n_docs: int, vocab_size: int = VOCAB_SIZE,
                   min_doc_freq: int = MIN_DOC_FREQ) -> tuple[PipelineModel, DataFrame]:
-    """Fit vocabulary and IDF on the term counts of n_docs documents.
+    """Fit vocabulary and IDF on the term counts of n_docs documents."""
+    return fit_on_stats(term_stats(per_doc), n_docs, vocab_size, min_doc_freq)
+
+
+def fit_on_stats(stats: DataFrame, n_docs: int, vocab_size: int = VOCAB_SIZE,
+                 min_doc_freq: int = MIN_DOC_FREQ) -> tuple[PipelineModel, DataFrame]:
+    """Fit vocabulary and IDF on each term's term_count and doc_freq in n_docs documents.
 
     Returns the feature model and the vocabulary with its weights. The
     vocabulary (at most vocab_size rows) is the only thing collected.
     """
-    rows = vocabulary(per_doc, vocab_size, min_doc_freq).select("term_index", "term", "doc_freq").collect()
+    rows = most_frequent(stats, vocab_size, min_doc_freq).select("term_index", "term", "doc_freq").collect()
     rows.sort(key=lambda r: r.term_index)
     idf = [math.log((n_docs + 1.0) / (r.doc_freq + 1.0)) for r in rows]
-    vocab = per_doc.sparkSession.createDataFrame(
+    vocab = stats.sparkSession.createDataFrame(
         [(r.term_index, r.term, int(r.doc_freq), w) for r, w in zip(rows, idf)],
         "term_index INT, term STRING, doc_freq BIGINT, idf DOUBLE")
     return feature_model([r.term for r in rows], idf), vocab
 
 
 def fit_feature_model(docs: DataFrame, vocab_size: int = VOCAB_SIZE,
-                      min_doc_freq: int = MIN_DOC_FREQ, id_col: str = "review_id"):
-    """Fit vocabulary and IDF on `docs` (id, cleanedText).
+                      min_doc_freq: int = MIN_DOC_FREQ):
+    """Fit vocabulary and IDF on the column cleanedText of `docs`.
 
     Returns (PipelineModel, vocabulary DataFrame with idf, number of docs).
     """
     n_docs = docs.count()
-    model, vocab = fit_on_counts(term_counts(filtered_words(docs), id_col), n_docs, vocab_size, min_doc_freq)
+    model, vocab = fit_on_stats(term_totals(docs), n_docs, vocab_size, min_doc_freq)
     return model, vocab, n_docs
 
 
+def add_features(model: PipelineModel, docs: DataFrame) -> DataFrame:
+    """Replaces cleanedText by the vector that a fitted feature model gives it.
+
+    Equal to the model's own transform, which takes about three times as long
+    since each of its stages turns every token into an object.
+    """
+    return with_vectors(docs, vocabulary_of(model), model.stages[-1].getScalingVec().toArray())
+
+
 def vocabulary_of(model: PipelineModel) -> list[str]:
     """The vocabulary terms held by a fitted feature model, in index order."""
     for st in model.stages:

@@ -54,7 +54,7 @@ def prepare_features(spark: SparkSession, data_dir: str, p: dict[str, str], fit_
     fmodel, vocab, _ = features.fit_feature_model(fit_rows.select("review_id", "cleanedText"))
     fmodel.write().overwrite().save(p["feature_model"])
     vocab = storage.write_table(vocab.coalesce(1), p["vocabulary"])
-    feats = fmodel.transform(docs).select("review_id", "sentiment_label", "split", "features")
+    feats = features.add_features(fmodel, docs.select("review_id", "sentiment_label", "split", "cleanedText"))
     return storage.write_table(feats, p["features"]), vocab
 
 

@@ -69,6 +69,17 @@ def test_feature_model_vectors_agree_with_long_form_and_mllib_idf(spark):
     assert all(abs(a - b) < 1e-9 for a, b in zip(ours, mllib.idf.toArray()))
 
 
+def test_batch_counts_and_vectors_equal_those_of_each_text(spark):
+    texts = ["the good  good\tbook", "bad\x0bbook book", "good\u00a0plot", "unknown", "a\nbad\r\fgood plot ", "", "of"] * 3
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "review_id long, cleanedText string").repartition(4)
+    counted = lambda stats: sorted(tuple(r) for r in stats.select("term", "term_count", "doc_freq").collect())
+    assert counted(features.term_totals(docs)) == counted(features.term_stats(features.term_counts(features.filtered_words(docs))))
+    model = features.feature_model(["good", "book", "bad", "plot"], [0.5, 0.0, 1.5, 3.0])
+    vectors = lambda rows: [r.features for r in rows.orderBy("review_id").collect()]
+    assert vectors(features.add_features(model, docs)) == vectors(model.transform(docs))
+    assert features.add_features(model, docs.limit(0)).count() == 0
+
+
 def test_empty_vocabulary_is_an_error(spark):
     docs = spark.createDataFrame([(1, "alpha"), (2, "beta")], "review_id long, cleanedText string")
     try:
